@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellforge import config as cfg
-from cellforge.operators import qc, reports
-from cellforge.sources import matrices
+from cellforge.operators import qc, reads, reports
+from cellforge.sources import fastq, matrices
 from cellforge.sources.tables import Tables
 
 # Title of the stored configuration that the QC jobs follow by default.
@@ -181,3 +181,68 @@ def droplet_rank_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Barcode-rank curve of the raw droplets."""
     t = Tables(spark, tables_dir)
     return reports.droplet_rank_table(t.droplets, t.features)
+
+
+# ---------------------------------------------------------------- reads to counts
+
+
+def read_fastq(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid read pairs of every run."""
+    return fastq.read_fastq(Tables(spark, tables_dir).fastq)
+
+
+def quarantine_fastq_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FASTQ records that cannot enter pairing, with the reason."""
+    return fastq.quarantine_records(Tables(spark, tables_dir).fastq)
+
+
+def read_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file and base position: mean quality and share of uncalled bases."""
+    return fastq.read_quality_summary(Tables(spark, tables_dir).fastq)
+
+
+def extract_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Barcode, UMI and corrected barcode of every valid read pair."""
+    t = Tables(spark, tables_dir)
+    return reads.extract_barcodes(t.fastq, t.allow_list).select(
+        "read_id", "sample", "barcode_raw", "umi", "barcode"
+    )
+
+
+def assign_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uniquely aligned reads assigned to the one gene whose exons they overlap."""
+    t = Tables(spark, tables_dir)
+    return reads.assign_genes(t.alignments, t.annotation)
+
+
+def _counted(t: Tables) -> DataFrame:
+    return reads.counted_reads(t.fastq, t.alignments, t.annotation, t.allow_list)
+
+
+def count_umis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Molecules and reads per sample, barcode and gene: the raw count matrix."""
+    return reads.count_umis(*_read_inputs(Tables(spark, tables_dir)))
+
+
+def _read_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    return t.fastq, t.alignments, t.annotation, t.allow_list
+
+
+def call_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell barcodes called from molecule totals."""
+    return reads.call_cells(reads.count_umis(*_read_inputs(Tables(spark, tables_dir))))
+
+
+def barcode_rank_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Molecule total and rank of every barcode: the knee-plot table."""
+    return reads.barcode_rank_table(reads.count_umis(*_read_inputs(Tables(spark, tables_dir))))
+
+
+def sequencing_saturation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of counted reads that repeat an already seen molecule."""
+    return reads.sequencing_saturation(_counted(Tables(spark, tables_dir)))
+
+
+def approx_barcode_umis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based distinct molecules per barcode for very large runs."""
+    return reads.approx_barcode_umis(_counted(Tables(spark, tables_dir)))
