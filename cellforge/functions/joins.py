@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +13,14 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it provably holds <= ``max_rows`` rows.
+    """Return ``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
 
-    The row count is checked with a bounded scan (``limit(max_rows + 1)``), so the
-    check itself never reads more than ``max_rows + 1`` rows.  Above the bound the
-    frame is returned unchanged and Spark plans a shuffle join.
+    The frame is persisted (memory, spilling to disk) before it is counted, so
+    the size check and the join that follows share one computation -- the
+    frames passed here are often fitted models derived from large inputs.
+    Above the bound the persisted frame is returned without a hint and Spark
+    plans a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    return F.broadcast(kept) if n <= max_rows else kept

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellforge import config as cfg
-from cellforge.operators import qc, reads, reports
+from cellforge.operators import embed, normalize, qc, reads, reports
 from cellforge.sources import fastq, matrices
 from cellforge.sources.tables import Tables
 
@@ -246,3 +246,41 @@ def sequencing_saturation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_barcode_umis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct molecules per barcode for very large runs."""
     return reads.approx_barcode_umis(_counted(Tables(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- normalisation
+
+
+def pearson_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clipped, centred Pearson residuals of every modelled gene in every called cell."""
+    t = Tables(spark, tables_dir)
+    return normalize.pearson_residuals(t.droplets, t.features)
+
+
+def variable_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 3,000 most variable genes per sample by residual variance."""
+    t = Tables(spark, tables_dir)
+    return normalize.variable_features(t.droplets, t.features)
+
+
+def regress_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variable-gene residuals with the linear effect of mitochondrial share removed."""
+    t = Tables(spark, tables_dir)
+    return normalize.regress_out(normalize.variable_residuals(t.droplets, t.features))
+
+
+def corrected_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts corrected to the sample's median depth."""
+    t = Tables(spark, tables_dir)
+    return normalize.corrected_counts(t.droplets, t.features)
+
+
+def _pca_scores(t: Tables) -> DataFrame:
+    centred = normalize.centre(normalize.variable_residuals(t.droplets, t.features))
+    scores, _ = embed.pca(embed.pack_cells(centred))
+    return scores
+
+
+def pca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell scores and component standard deviations of the first 50 components per sample."""
+    return _pca_scores(Tables(spark, tables_dir))
