@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellforge import config as cfg
-from cellforge.operators import embed, normalize, qc, reads, reports
+from cellforge.operators import ambient, embed, hashtags, normalize, qc, reads, reports
 from cellforge.sources import fastq, matrices
 from cellforge.sources.tables import Tables
 
@@ -284,3 +284,45 @@ def _pca_scores(t: Tables) -> DataFrame:
 def pca(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell scores and component standard deviations of the first 50 components per sample."""
     return _pca_scores(Tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- ambient RNA and hashtags
+
+# Supplied contamination fraction used when it is not estimated.
+FIXED_RHO = 0.1
+
+
+def soup_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each gene's share of the ambient background per sample."""
+    t = Tables(spark, tables_dir)
+    return ambient.soup_profile(t.manifest, t.droplets, t.features)
+
+
+def soup_top_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty genes contributing most to each sample's ambient background."""
+    t = Tables(spark, tables_dir)
+    return ambient.soup_top_genes(ambient.soup_profile(t.manifest, t.droplets, t.features))
+
+
+def adjust_counts(spark: SparkSession, tables_dir: str, rho: float = FIXED_RHO) -> DataFrame:
+    """Called cells' gene counts with a supplied ambient fraction removed."""
+    t = Tables(spark, tables_dir)
+    profile = ambient.soup_profile(t.manifest, t.droplets, t.features)
+    return ambient.adjust_counts(
+        ambient.called_gene_counts(t.droplets, t.features),
+        ambient.soup_shares_by_name(profile),
+        ambient.fixed_rho(profile, rho),
+    )
+
+
+def clr_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centred log-ratio hashtag values of every cell and tag."""
+    t = Tables(spark, tables_dir)
+    return hashtags.clr_normalize(hashtags.tag_grid(t.manifest, t.droplets, t.features))
+
+
+def demultiplex(spark: SparkSession, tables_dir: str, cutoff: float = HTO_CUTOFF) -> DataFrame:
+    """Hashtag class, best and second tags and margin of every hashtagged cell."""
+    t = Tables(spark, tables_dir)
+    grid = hashtags.tag_grid(t.manifest, t.droplets, t.features)
+    return hashtags.demultiplex(hashtags.clr_normalize(grid), hashtags.constant_cutoffs(grid, cutoff))

@@ -55,13 +55,12 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, digits: int = 6, rel:
     got_df = spark_df.select(*cols)
     got = [tuple(r) for r in got_df.collect()]
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
-    g = sorted((tuple(_norm(v, digits) for v in r) for r in got), key=_key)
-    e = sorted((tuple(_norm(v, digits) for v in r) for r in expected), key=_key)
-    for a, b in zip(g, e):
-        if a == b:
-            continue
+    def order(rows):
+        return sorted(rows, key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
+
+    for a, b in zip(order(got), order(expected)):
         for x, y, c in zip(a, b, cols):
-            if x == y:
+            if x == y or _norm(x, digits) == _norm(y, digits):
                 continue
             if isinstance(x, float) and isinstance(y, float) and math.isclose(
                 x, y, rel_tol=rel, abs_tol=10 ** (-digits)
