@@ -12,15 +12,32 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With ``spark.checkpoint.dir`` set (the shared folder of the cluster) the
+    frame is checkpointed there, which also keeps later query plans small;
+    otherwise it is persisted in memory, spilling to disk.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
 
-    The frame is persisted (memory, spilling to disk) before it is counted, so
-    the size check and the join that follows share one computation -- the
+    The frame is materialised (see :func:`materialize`) before it is counted,
+    so the size check and the join that follows share one computation -- the
     frames passed here are often fitted models derived from large inputs.
-    Above the bound the persisted frame is returned without a hint and Spark
-    plans a shuffle join.
+    Above the bound the materialised frame is returned without a hint and
+    Spark plans a shuffle join.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = materialize(df)
     n = kept.count()
     return F.broadcast(kept) if n <= max_rows else kept

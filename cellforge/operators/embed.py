@@ -18,11 +18,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellforge.functions.joins import broadcast_bounded
+from cellforge.functions.joins import broadcast_bounded, materialize
 
 N_COMPONENTS = 50
 CELLS_PER_CHUNK = 20_000
@@ -89,7 +88,7 @@ def pca(
     loading positive; ``sdev`` is the square root of the eigenvalue of
     ``R'R / (N - 1)``.
     """
-    packed = packed.persist(StorageLevel.MEMORY_AND_DISK)
+    packed = materialize(packed)
     sizes = packed.groupBy("sample").agg(F.count("*").alias("n_cells"))
     sizes = broadcast_bounded(sizes)
     chunked = packed.join(sizes, "sample").withColumn(
@@ -115,9 +114,11 @@ def pca(
         )
         .join(sizes, "sample")
     )
-    components = gram.groupBy("sample").applyInPandas(
-        lambda pdf: _eigen(pdf, n_components),
-        "sample string, k int, loading array<double>, eigenvalue double",
+    components = materialize(
+        gram.groupBy("sample").applyInPandas(
+            lambda pdf: _eigen(pdf, n_components),
+            "sample string, k int, loading array<double>, eigenvalue double",
+        )
     )
     scores = project(packed, components)
     return scores, components

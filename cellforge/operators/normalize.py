@@ -15,6 +15,7 @@ A cell with no gene counts has ``mu = 0``; its residuals are defined as 0.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,8 +119,10 @@ def residual_grid(
 
 
 def _inputs(droplets: DataFrame, features: DataFrame, min_cells: int = MIN_CELLS):
-    counts = gene_counts(droplets, features)
-    cells = cell_depths(droplets, features)
+    # Counts and depths feed both the model fit and its application; keep them
+    # (memory, spilling to disk) rather than decode the matrix twice.
+    counts = gene_counts(droplets, features).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = cell_depths(droplets, features).persist(StorageLevel.MEMORY_AND_DISK)
     model = gene_model(counts, cells, features, min_cells)
     return counts, cells, model
 
@@ -192,7 +195,7 @@ def variable_residuals(
     where ``gene_pos`` is the gene's variance rank.
     """
     counts, cells, model = _inputs(droplets, features, min_cells)
-    grid = residual_grid(counts, cells, model, theta)
+    grid = residual_grid(counts, cells, model, theta).persist(StorageLevel.MEMORY_AND_DISK)
     top = top_variable(residual_variance(grid), n_top).select(
         "sample", "feature_idx", F.col("rank").alias("gene_pos")
     )

@@ -8,10 +8,22 @@ depend on a stored run configuration read it from ``analysis_params`` by title.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellforge import config as cfg
-from cellforge.operators import ambient, embed, hashtags, normalize, qc, reads, reports
-from cellforge.sources import fastq, matrices
+from cellforge.operators import (
+    ambient,
+    doublets,
+    embed,
+    graph,
+    hashtags,
+    normalize,
+    qc,
+    reads,
+    reports,
+    scoring,
+)
+from cellforge.sources import fastq, matrices, store
 from cellforge.sources.tables import Tables
 
 # Title of the stored configuration that the QC jobs follow by default.
@@ -326,3 +338,82 @@ def demultiplex(spark: SparkSession, tables_dir: str, cutoff: float = HTO_CUTOFF
     t = Tables(spark, tables_dir)
     grid = hashtags.tag_grid(t.manifest, t.droplets, t.features)
     return hashtags.demultiplex(hashtags.clr_normalize(grid), hashtags.constant_cutoffs(grid, cutoff))
+
+
+# ---------------------------------------------------------------- neighbours and clusters
+
+# Principal components used by the neighbour graph of the final clustering.
+GRAPH_DIMS = 30
+
+
+def _neighbours(t: Tables, dims: int = GRAPH_DIMS) -> DataFrame:
+    vectors = embed.score_vectors(_pca_scores(t), dims)
+    return graph.knn(vectors)
+
+
+def knn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest cells of every cell on the first 30 principal components."""
+    return _neighbours(Tables(spark, tables_dir))
+
+
+def snn_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared-nearest-neighbour graph of every sample."""
+    return graph.snn_graph(_neighbours(Tables(spark, tables_dir)))
+
+
+def find_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Louvain clusters (resolution 0.8) of the shared-neighbour graph."""
+    return graph.louvain(graph.snn_graph(_neighbours(Tables(spark, tables_dir))))
+
+
+# ---------------------------------------------------------------- doublets and gene-set scores
+
+
+def pair_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed gene counts of seeded random pairs of real cells, one pair per cell."""
+    t = Tables(spark, tables_dir)
+    return doublets.pair_profiles(
+        normalize.gene_counts(t.droplets, t.features), matrices.called_cells(t.droplets)
+    )
+
+
+def _module_scores(t: Tables) -> DataFrame:
+    expression = normalize.corrected_counts(t.droplets, t.features).select(
+        "sample", "barcode", "feature_idx", F.col("log_corrected").alias("expr")
+    )
+    cells = matrices.called_cells(t.droplets)
+    genes = matrices.matrix_feature_list(t.features, matrices.FILTERED).select(
+        "sample", "feature_idx", "feature"
+    )
+    roles = scoring.control_genes(expression, cells, genes, t.gene_sets)
+    return scoring.module_scores(expression, cells, roles)
+
+
+def module_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell, each gene set's mean expression minus that of binned control genes."""
+    return _module_scores(Tables(spark, tables_dir))
+
+
+def cell_cycle_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """S and G2M scores and cell-cycle phase of every called cell."""
+    return scoring.cell_cycle_phase(_module_scores(Tables(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- stored matrices
+
+# Number of batches the delivery is loaded in by the store job.
+STORE_BATCHES = 2
+
+
+def upsert_sample_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every delivered column into a fresh keyed store, in batches, and read it back.
+
+    Batches split the delivery by a hash of the key; copies of a column may
+    land in the same or in different batches and still leave one stored row.
+    """
+    droplets = Tables(spark, tables_dir).droplets
+    path = store.new_store_path(spark, "matrix-store")
+    batch_of = F.pmod(F.xxhash64("barcode", "indices"), F.lit(STORE_BATCHES))
+    for i in range(STORE_BATCHES):
+        store.upsert_matrices(spark, droplets.filter(batch_of == i), path)
+    return store.read_store(spark, path)
