@@ -417,3 +417,68 @@ def upsert_sample_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     for i in range(STORE_BATCHES):
         store.upsert_matrices(spark, droplets.filter(batch_of == i), path)
     return store.read_store(spark, path)
+
+
+# ---------------------------------------------------------------- whole read-counting run
+
+
+def run_reads_to_counts(
+    spark: SparkSession, tables_dir: str, output_dir: str
+) -> DataFrame:
+    """Paired FASTQ and alignments to molecule counts and called cells, written to ``output_dir``.
+
+    Writes ``valid_pairs`` and ``quarantine`` (records kept aside with their
+    reason), ``raw_counts`` (molecules per barcode and gene, partitioned by
+    sample) and ``filtered_counts`` (the called barcodes only).  Later steps
+    read the written tables, which also cuts the lineage between them.
+    Returns a per-sample summary computed from the written tables.
+    """
+    t = Tables(spark, tables_dir)
+    out = output_dir.rstrip("/")
+    fastq.read_fastq(t.fastq).write.mode("overwrite").partitionBy("sample").parquet(
+        f"{out}/valid_pairs"
+    )
+    fastq.quarantine_records(t.fastq).write.mode("overwrite").parquet(f"{out}/quarantine")
+    reads.count_umis(*_read_inputs(t)).write.mode("overwrite").partitionBy("sample").parquet(
+        f"{out}/raw_counts"
+    )
+    raw = spark.read.schema(
+        "barcode string, feature_id string, umis bigint, reads bigint, sample string"
+    ).parquet(f"{out}/raw_counts")
+    called = reads.call_cells(raw)
+    raw.join(called.select("sample", "barcode"), ["sample", "barcode"], "left_semi").write.mode(
+        "overwrite"
+    ).partitionBy("sample").parquet(f"{out}/filtered_counts")
+
+    pairs = spark.read.parquet(f"{out}/valid_pairs").groupBy("sample").agg(
+        F.count("*").alias("valid_pairs")
+    )
+    molecules = raw.groupBy("sample").agg(
+        F.count_distinct("barcode").alias("barcodes"),
+        F.sum("umis").alias("molecules"),
+        F.sum("reads").alias("counted_reads"),
+    )
+    cells = (
+        spark.read.schema("barcode string, feature_id string, umis bigint, reads bigint, sample string")
+        .parquet(f"{out}/filtered_counts")
+        .groupBy("sample")
+        .agg(F.count_distinct("barcode").alias("called_cells"), F.sum("umis").alias("cell_molecules"))
+    )
+    return (
+        pairs.join(molecules, "sample", "full")
+        .join(cells, "sample", "left")
+        .select(
+            "sample",
+            F.coalesce("valid_pairs", F.lit(0)).alias("valid_pairs"),
+            F.coalesce("counted_reads", F.lit(0)).alias("counted_reads"),
+            F.coalesce("barcodes", F.lit(0)).alias("barcodes"),
+            F.coalesce("molecules", F.lit(0)).alias("molecules"),
+            F.coalesce("called_cells", F.lit(0)).alias("called_cells"),
+            F.coalesce("cell_molecules", F.lit(0)).alias("cell_molecules"),
+        )
+    )
+
+
+def reads_to_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole read-counting job into a fresh folder under the shared checkpoint folder."""
+    return run_reads_to_counts(spark, tables_dir, store.new_store_path(spark, "reads-to-counts"))
