@@ -73,11 +73,31 @@ def align_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matrices.aligned_raw_features(t.manifest, t.features)
 
 
-def import_count_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Long counts by modality of every listed sample (raw matrix optional)."""
+COUNTS_SCHEMA = (
+    "matrix string, barcode string, feature_idx int, feature_id string, modality string, "
+    "value double, sample string"
+)
+
+
+def run_import(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+    """Import every listed sample's matrices into ``output_dir`` and read the counts back.
+
+    Input schemas are validated on read.  Writes ``counts`` (partitioned by
+    sample) and ``status`` (one row per listed sample: ``ok`` or ``no_raw``).
+    """
     t = Tables(spark, tables_dir)
-    counts, _ = matrices.import_counts(t.manifest, t.droplets, t.features)
-    return counts
+    counts, status = matrices.import_counts(t.manifest, t.droplets, t.features)
+    out = output_dir.rstrip("/")
+    counts.write.mode("overwrite").partitionBy("sample").parquet(f"{out}/counts")
+    status.write.mode("overwrite").parquet(f"{out}/status")
+    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{out}/counts").select(
+        "sample", "matrix", "barcode", "feature_idx", "feature_id", "modality", "value"
+    )
+
+
+def import_count_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long counts by modality of every listed sample (raw matrix optional), written and read back."""
+    return run_import(spark, tables_dir, store.new_store_path(spark, "imported-counts"))
 
 
 # ---------------------------------------------------------------- QC
