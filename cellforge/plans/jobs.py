@@ -502,3 +502,36 @@ def run_reads_to_counts(
 def reads_to_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole read-counting job into a fresh folder under the shared checkpoint folder."""
     return run_reads_to_counts(spark, tables_dir, store.new_store_path(spark, "reads-to-counts"))
+
+
+def write_analysis_results(
+    spark: SparkSession, tables_dir: str, config_title: str = STUDY_RUN
+) -> DataFrame:
+    """Save the QC and normalisation results of a run with its configuration; verify the round trip.
+
+    Returns one row per saved table with the rows written and read back and
+    whether the reloaded table holds exactly the same rows.
+    """
+    from cellforge.plans import results
+
+    t = Tables(spark, tables_dir)
+    thresholds = _thresholds(t, config_title)
+    metrics = qc.annotate_qc(qc.cell_qc_metrics(t.droplets, t.features), thresholds)
+    saved = {
+        "cell_qc": metrics.select("sample", "barcode", "n_count", "n_feature", "pct_mt", "qc_pass"),
+        "gene_summary": qc.gene_summary(t.droplets, t.features),
+        "variable_features": normalize.variable_features(t.droplets, t.features),
+    }
+    saved = {name: df.checkpoint() for name, df in saved.items()}
+    chosen = cfg.parse_params(t.params).filter(
+        (F.col("analysis_title") == config_title) & F.col("valid")
+    )
+    params = t.params.join(chosen.select("config_id"), "config_id", "left_semi").select("params_json")
+    out = store.new_store_path(spark, "analysis-results")
+    results.write_results(spark, saved, out, params)
+    schemas = {
+        "cell_qc": "barcode string, n_count double, n_feature bigint, pct_mt double, qc_pass boolean, sample string",
+        "gene_summary": "feature_idx int, feature string, cells_expressing bigint, mean double, variance double, sample string",
+        "variable_features": "rank int, feature_idx int, feature string, residual_variance double, sample string",
+    }
+    return results.round_trip_report(saved, results.read_results(spark, out, schemas))
