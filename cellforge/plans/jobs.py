@@ -382,8 +382,16 @@ def snn_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Louvain clusters (resolution 0.8) of the shared-neighbour graph."""
-    return graph.louvain(graph.snn_graph(_neighbours(Tables(spark, tables_dir))))
+    """Louvain clusters (resolution 0.8) of the shared-neighbour graph.
+
+    The graph is written to a table in the shared folder first, so the
+    clustering rounds plan against stored edges rather than the whole
+    normalisation and neighbour lineage.
+    """
+    path = store.new_store_path(spark, "snn-edges")
+    graph.snn_graph(_neighbours(Tables(spark, tables_dir))).write.parquet(path)
+    edges = spark.read.schema("sample string, src string, dst string, weight double").parquet(path)
+    return graph.louvain(edges)
 
 
 # ---------------------------------------------------------------- doublets and gene-set scores
