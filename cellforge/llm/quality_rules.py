@@ -28,6 +28,8 @@ COMMON_WORDS = {
 }
 
 
+COMMON = max(len(v.split()) for v in COMMON_WORDS.values())
+
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -96,37 +98,39 @@ def with_features(docs: DataFrame) -> DataFrame:
     """
     columns = {c.lower() for c in docs.columns}
     lang = F.col("lang") if "lang" in columns else F.lit(None).cast("string")
-    listed = F.create_map(
+    known = F.create_map(
         *(x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v.split()))))
     )
-    words = F.col("_words")
-    common = F.transform(
-        F.coalesce(F.get(F.array(F.try_element_at(listed, F.col("lang"))), F.lit(0)), F.array().cast("array<string>")),
-        lambda word: F.size(words) - F.size(F.array_remove(words, word)),
-    )
+    words, text = F.col("_words"), F.col("_text")
+    def times(i: int) -> Column:
+        """How often a listed word occurs: the bytes that vanish with it, over its own."""
+        word = F.concat(F.lit(" "), F.get("_listed", F.lit(i)), F.lit(" "))
+        gone = F.octet_length("_spaced") - F.octet_length(F.replace("_spaced", word, F.lit("")))
+        return F.coalesce((gone / F.octet_length(word)).cast("int"), F.lit(0))
 
     def with_rest(counts: Column, total: Column) -> Column:
         return F.concat(counts, F.array(total - F.aggregate(counts, F.lit(0), lambda a, x: a + x)))
 
-    text = F.col("_text")
     return (
         docs.select(F.struct("*").alias("row"), lang.alias("lang"), F.coalesce("text", F.lit("")).alias("_text"))
+        .withColumn("_listed", F.try_element_at(known, F.col("lang")))
         .withColumn("_words", word_list(text))
         .withColumn("_symbols", matching_chars(text, SYMBOLS))
-        .withColumn("_chars", F.length(F.array_join("_words", "")))
+        .withColumn("_n_chars", F.length(F.array_join("_words", "")))
+        .withColumn("_chars", F.array(*(matching_chars(text, c) for c in CLASSES[:3]), F.col("_symbols")))
+        # Two spaces between words: each keeps one on either side.
+        .withColumn("_spaced", F.concat(F.lit(" "), F.array_join("_words", "  "), F.lit(" ")))
+        .withColumn("_common", F.array(*map(times, range(COMMON))))
         .select(
             "row",
             "lang",
             F.size(words).cast("bigint").alias("n_words"),
-            F.col("_chars").cast("bigint").alias("word_chars"),
+            F.col("_n_chars").cast("bigint").alias("word_chars"),
             F.col("_symbols").cast("bigint").alias("n_symbols"),
             repeated_lines(text).cast("bigint").alias("n_dup_lines"),
             repeated_words(words).cast("bigint").alias("n_repeat_words"),
-            let(
-                F.array(*(matching_chars(text, c) for c in CLASSES[:3]), F.col("_symbols")),
-                lambda counts: with_rest(counts, F.col("_chars")),
-            ).alias("chars"),
-            let(common, lambda counts: with_rest(counts, F.size(words))).alias("common"),
+            with_rest(F.col("_chars"), F.col("_n_chars")).alias("chars"),
+            with_rest(F.col("_common"), F.size(words)).alias("common"),
         )
     )
 
@@ -143,9 +147,8 @@ def language_references(features: DataFrame, least_words: int = 50) -> DataFrame
         total = F.aggregate(name, F.lit(0), lambda a, x: a + x)
         return F.array(*(F.coalesce(F.avg(F.get(F.col(name), F.lit(i)) / total), F.lit(0.0)) for i in range(length)))
 
-    most = 1 + max(len(v.split()) for v in COMMON_WORDS.values())
     return rows.groupBy("lang").agg(
-        mean("chars", len(CLASSES) + 1).alias("ref_chars"), mean("common", most).alias("ref_common")
+        mean("chars", len(CLASSES) + 1).alias("ref_chars"), mean("common", COMMON + 1).alias("ref_common")
     )
 
 
