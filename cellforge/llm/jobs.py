@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.llm import mixing, packing, quality_rules, secrets
+from cellforge.llm import mixing, near_duplicates, packing, quality_rules, secrets
 from cellforge.llm.frames import stored, table
 
 
@@ -68,3 +68,8 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judged(features, quality_rules.language_references(features)).select(
         "row.doc_id", *quality_rules.FEATURES, "base_failed", "kept", "char_distance", "word_distance"
     )
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The duplicate class of every document, and whether it is the one to keep."""
+    return near_duplicates.duplicate_classes(table(spark, tables_dir, "documents"))

@@ -38,6 +38,16 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def settled(df: DataFrame, *columns: Column) -> DataFrame:
+    """``df`` with new columns that are computed once for each row.
+
+    Spark copies the expression of an ordinary column into the filters and
+    lambdas that use it, where it may run again for every word.  The output of
+    a generator stays as it is.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def word_list(text: Column) -> Column:
     return F.array_remove(F.split(text, f"{SPACE}+"), "")
 
@@ -111,28 +121,33 @@ def with_features(docs: DataFrame) -> DataFrame:
     def with_rest(counts: Column, total: Column) -> Column:
         return F.concat(counts, F.array(total - F.aggregate(counts, F.lit(0), lambda a, x: a + x)))
 
-    return (
-        docs.select(F.struct("*").alias("row"), lang.alias("lang"), F.coalesce("text", F.lit("")).alias("_text"))
-        .withColumn("_listed", F.try_element_at(known, F.col("lang")))
-        .withColumn("_words", word_list(text))
-        .withColumn("_symbols", matching_chars(text, SYMBOLS))
-        .withColumn("_n_chars", F.length(F.array_join("_words", "")))
-        .withColumn("_chars", F.array(*(matching_chars(text, c) for c in CLASSES[:3]), F.col("_symbols")))
-        # Two spaces between words: each keeps one on either side.
-        .withColumn("_spaced", F.concat(F.lit(" "), F.array_join("_words", "  "), F.lit(" ")))
-        .withColumn("_common", F.array(*map(times, range(COMMON))))
-        .select(
-            "row",
-            "lang",
-            F.size(words).cast("bigint").alias("n_words"),
-            F.col("_n_chars").cast("bigint").alias("word_chars"),
-            F.col("_symbols").cast("bigint").alias("n_symbols"),
-            repeated_lines(text).cast("bigint").alias("n_dup_lines"),
-            repeated_words(words).cast("bigint").alias("n_repeat_words"),
-            with_rest(F.col("_chars"), F.col("_n_chars")).alias("chars"),
-            with_rest(F.col("_common"), F.size(words)).alias("common"),
-        )
+    source = docs.select(
+        F.struct("*").alias("row"), lang.alias("lang"), F.coalesce("text", F.lit("")).alias("_text")
+    )
+    split = settled(
+        source,
+        F.try_element_at(known, F.col("lang")).alias("_listed"),
+        word_list(text).alias("_words"),
+        matching_chars(text, SYMBOLS).alias("_symbols"),
+    )
+    # Two spaces between words: each keeps one on either side.
+    counted = settled(
+        split.withColumn("_spaced", F.concat(F.lit(" "), F.array_join("_words", "  "), F.lit(" "))),
+        F.length(F.array_join("_words", "")).alias("_n_chars"),
+        F.array(*(matching_chars(text, c) for c in CLASSES[:3]), F.col("_symbols")).alias("_chars"),
+        F.array(*map(times, range(COMMON))).alias("_common"),
+        repeated_words(words).alias("_repeated"),
     )
+    return settled(
+        counted,
+        F.size(words).cast("bigint").alias("n_words"),
+        F.col("_n_chars").cast("bigint").alias("word_chars"),
+        F.col("_symbols").cast("bigint").alias("n_symbols"),
+        repeated_lines(text).cast("bigint").alias("n_dup_lines"),
+        F.col("_repeated").cast("bigint").alias("n_repeat_words"),
+        with_rest(F.col("_chars"), F.col("_n_chars")).alias("chars"),
+        with_rest(F.col("_common"), F.size(words)).alias("common"),
+    ).select("row", "lang", *FEATURES, "chars", "common")
 
 
 def language_references(features: DataFrame, least_words: int = 50) -> DataFrame:
