@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellforge.llm import mixing, near_duplicates, packing, quality_rules, secrets
+from cellforge.llm import (
+    mixing,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    url_templates,
+    vector_links,
+)
 from cellforge.llm.frames import stored, table
 
 
@@ -73,3 +82,45 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The duplicate class of every document, and whether it is the one to keep."""
     return near_duplicates.duplicate_classes(table(spark, tables_dir, "documents"))
+
+
+def link_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every embedding, how many others are nearly parallel to it and the group they form."""
+    return vector_links.vector_links(table(spark, tables_dir, "embeddings"))
+
+
+# Hosts and paths that the crawl takes or leaves whatever their pages hold.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its address; pages that a rule decides label the others."""
+    url = F.col("url")
+    pages = table(spark, tables_dir, "pages").select(
+        "page_id", url_templates.host_of(url).alias("host"), url_templates.path_of(url).alias("path")
+    )
+    pages = pages.withColumn("rule", url_templates.longest_rule(F.col("host"), F.col("path"), URL_RULES))
+    ruled = F.element_at(F.create_map(*(F.lit(x) for pair in URL_RULES.items() for x in pair)), F.col("rule"))
+    pages = stored(pages.withColumn("_ruled", ruled))
+    bad = F.when(F.col("_ruled").isNotNull(), (F.col("_ruled") == "block").cast("int"))
+    learned = stored(url_templates.url_verdicts(pages.select("host", "path", bad.alias("bad"))))
+    return pages.join(learned, ["host", "path"]).select(
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        F.coalesce("_ruled", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"),
+        "template",
+        "bad_share",
+    )
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; a fifth of them is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = quality_classifier.quality_scores(
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), ~held_out
+    )
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
