@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.llm import (
+    attention_lm,
     mixing,
     near_duplicates,
     packing,
@@ -124,3 +125,11 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def score_language(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """The log10 probability of every document by two models; a seventh of them is held out."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = attention_lm.language_scores(docs, ~held_out, ranks_file or default_ranks())
+    return scores.withColumn("held_out", held_out)
