@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +43,8 @@ def token_ids(data: np.ndarray, starts: np.ndarray, ranks_file: str) -> list[np.
 def neighbours(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each id of all texts and the one before it; :data:`END` comes before the first."""
     after = np.concatenate(texts)
-    before = np.roll(after, 1)  # every text ends with END, so the next one follows it
+    before = np.roll(after, 1)
+    before[np.cumsum([0, *map(len, texts[:-1])])] = END
     return before, after
 
 
@@ -116,7 +118,7 @@ def corpus_counts(docs: DataFrame, ranks_file: str, languages: int = 4) -> DataF
 class Model:
     """Corpus probabilities and the trained tables; ``own`` ids have rows of their own."""
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray, own: int = 2048, seed: int = 1):
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray, own: int = 1024, seed: int = 1):
         group, before, after = pairs // IDS**2, pairs // IDS % IDS, pairs % IDS
         single = np.bincount(after, counts, IDS) + 0.01
         self.alone = (single / single[: END + 1].sum()).astype(np.float32)
@@ -180,10 +182,10 @@ class Model:
         last, target = row[:, STEP:-1], w[:, STEP + 1 :]
         # The id at j + 1 is a candidate; the one before it, at j, is its key.
         score = np.matmul(table["ask"][last], table["tell"][row[:, :-1]].transpose(0, 2, 1))
-        score += table["near"][DISTANCE]
-        weight = np.exp(np.minimum(score, 30, out=score), out=score)
-        weight *= CAUSAL
-        weight *= (w[:, :-1] >= 0)[:, None, :]
+        score += np.where(CAUSAL, table["near"][DISTANCE], np.float32(-np.inf))
+        weight = np.exp(score, out=score)
+        short = np.flatnonzero(w[:, :-1].min(1) < 0)  # windows that reach beyond their text
+        weight[short] *= (w[short, :-1] >= 0)[:, None, :]
         total = weight.sum(2) + 1  # an extra place that votes for the corpus frequency
         same = w[:, None, 1:] == target[:, :, None]
         alone = self.alone[target]
@@ -228,20 +230,25 @@ class Model:
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
                 scale = np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8
-                self.weights[k] = (self.weights[k] - rate * mean[k] / (1 - 0.9**step) / scale).astype(np.float32)
+                moved = self.weights[k] - rate * mean[k] / (1 - 0.9**step) / scale
+                # Within this bound no attention weight leaves the range of 32-bit floats.
+                self.weights[k] = np.clip(moved, -BOUND[k], BOUND[k]).astype(np.float32)
 
 
 PLACES = np.arange(CONTEXT)
 DISTANCE = np.clip(STEP + np.arange(STEP)[:, None] - PLACES, 0, CONTEXT - 1)
 # A scored place may look at what came before it: keys up to the one before the last id.
-CAUSAL = (PLACES < STEP + np.arange(STEP)[:, None]).astype(np.float32)
+CAUSAL = PLACES < STEP + np.arange(STEP)[:, None]
+BOUND = {"ask": 2.0, "tell": 2.0, "near": 15.0, "gate": 15.0}
 
 
-def trained(model: Model, windows: DataFrame, rounds: int = 2) -> Model:
-    """Train on all windows: each partition on its own, then the mean of their weights, by turns."""
-    shared = windows.sparkSession.sparkContext.broadcast(model)
+def trained(shared: Broadcast, windows: DataFrame, rounds: int = 2) -> dict[str, np.ndarray]:
+    """The weights of a broadcast model after training on all windows.
+
+    Each partition trains on its own, then all take the mean of their weights, by turns.
+    """
+    weights = shared.value.weights
     for _ in range(rounds):
-        weights = model.weights
 
         def learn(batches: Iterator[pa.RecordBatch], weights=weights) -> Iterator[pa.RecordBatch]:
             own, n = shared.value, 0
@@ -261,8 +268,8 @@ def trained(model: Model, windows: DataFrame, rounds: int = 2) -> Model:
         if len(mean):
             edges = np.cumsum([v.size for v in weights.values()])[:-1]
             parts = zip(weights.items(), np.split(mean.astype(np.float32), edges))
-            model.weights = {k: part.reshape(v.shape) for (k, v), part in parts}
-    return model
+            weights = {k: part.reshape(v.shape) for (k, v), part in parts}
+    return weights
 
 
 def language_scores(docs: DataFrame, training: Column, ranks_file: str, frequent: int = 1 << 19) -> DataFrame:
@@ -294,13 +301,14 @@ def language_scores(docs: DataFrame, training: Column, ranks_file: str, frequent
 
     pairs = gathered.where("kind = 'pair'").groupBy("key").agg(F.sum("n").alias("n"))
     pairs = pairs.orderBy(F.desc("n"), "key").limit(1 << 21).toArrow()
-    model = Model(pairs["key"].to_numpy(), pairs["n"].to_numpy())
-    model = trained(model, gathered.where("kind = 'window'"))
-    shared = spark.sparkContext.broadcast((model, keys, logs))
+    shared = spark.sparkContext.broadcast(Model(pairs["key"].to_numpy(), pairs["n"].to_numpy()))
+    weights = trained(shared, gathered.where("kind = 'window'"))
+    frequent_words = spark.sparkContext.broadcast((keys, logs))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, logs = shared.value
+        model, (keys, logs) = shared.value, frequent_words.value
+        model.weights = weights
         for batch in batches:
             for first, last, data, starts in slices(batch.column(1)):
                 hashes, at = hashed_words(data, starts)
