@@ -41,18 +41,21 @@ def _block_topk(k: int):
         d2 = (q * q).sum(1)[:, None] + (r * r).sum(1)[None, :] - 2.0 * q @ r.T
         d2 = np.maximum(d2, 0.0)
         take = min(k, r.shape[0])
-        idx = np.argpartition(d2, take - 1, axis=1)[:, :take]
-        rows_q = np.repeat(np.arange(q.shape[0]), take)
-        cols_r = idx.ravel()
-        exact = np.sqrt(((q[rows_q] - r[cols_r]) ** 2).sum(1))
-        return pd.DataFrame(
+        # All cells up to the k-th distance, with room for rounding, so that every tie is seen.
+        furthest = np.partition(d2, take - 1, axis=1)[:, take - 1]
+        slack = 1e-9 * (1.0 + (q * q).sum(1) + furthest)
+        rows_q, cols_r = np.nonzero(d2 <= (furthest + slack)[:, None])
+        found = pd.DataFrame(
             {
                 "sample": queries["sample"].iloc[0],
                 "barcode": queries["barcode"].to_numpy()[rows_q],
                 "neighbor": refs["ref_barcode"].to_numpy()[cols_r],
-                "distance": exact,
+                "distance": np.sqrt(((q[rows_q] - r[cols_r]) ** 2).sum(1)),
             }
         )
+        found["other"] = found["barcode"] != found["neighbor"]
+        found = found.sort_values(["barcode", "other", "distance", "neighbor"])
+        return found.groupby("barcode").head(k).drop(columns="other")
 
     return run
 
@@ -61,10 +64,9 @@ def knn(vectors: DataFrame, k: int = K_NEIGHBOURS, block_size: int = BLOCK_SIZE)
     """Exact ``k`` nearest cells (self included) by Euclidean distance on ``vec``.
 
     ``vectors``: ``sample, barcode, vec``.  Returns ``sample, barcode,
-    neighbor, rank, distance``; ties in distance go to the smaller barcode.
-    Note that distances between a block and itself can yield candidates that
-    tie exactly at the k-th place; the final ranked window resolves them by
-    barcode over all blocks, so the result does not depend on the blocking.
+    neighbor, rank, distance``.  The cell itself comes first, then the others by
+    distance; ties go to the smaller barcode, within a block and between blocks,
+    so the result does not depend on the blocking.
     """
     sizes = vectors.groupBy("sample").agg(
         F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(block_size))).cast("int").alias("n_blocks")
@@ -87,17 +89,16 @@ def knn(vectors: DataFrame, k: int = K_NEIGHBOURS, block_size: int = BLOCK_SIZE)
         F.col("block").alias("rb"),
         F.explode(others).alias("qb"),
     )
-    # Per block pair keep k + 1 so that exact ties at the k-th place survive to the merge.
     candidates = (
         queries.groupBy("sample", "qb", "rb")
         .cogroup(refs.groupBy("ref_sample", "qb", "rb"))
         .applyInPandas(
-            _block_topk(k + 1),
+            _block_topk(k),
             "sample string, barcode string, neighbor string, distance double",
         )
     )
     w = Window.partitionBy("sample", "barcode").orderBy(
-        F.col("distance").asc(), F.col("neighbor").asc()
+        F.col("neighbor") != F.col("barcode"), "distance", "neighbor"
     )
     return (
         candidates.withColumn("rank", F.row_number().over(w))

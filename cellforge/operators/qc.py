@@ -336,7 +336,7 @@ def gene_summary(droplets: DataFrame, features: DataFrame) -> DataFrame:
     n = F.col("n").cast("double")
     s1 = F.coalesce("s1", F.lit(0.0))
     s2 = F.coalesce("s2", F.lit(0.0))
-    variance = F.when(F.col("n") >= 2, (s2 - s1 * s1 / n) / (n - 1))
+    variance = F.when(F.col("n") >= 2, F.greatest((s2 - s1 * s1 / n) / (n - 1), F.lit(0.0)))
     return (
         genes.join(sums, ["sample", "feature_idx"], "left")
         .join(broadcast_bounded(n_cells), "sample", "left")
@@ -346,7 +346,7 @@ def gene_summary(droplets: DataFrame, features: DataFrame) -> DataFrame:
             "feature",
             F.coalesce("cells_expressing", F.lit(0)).cast("bigint").alias("cells_expressing"),
             safe_ratio(s1, n).alias("mean"),
-            F.greatest(variance, F.lit(0.0)).alias("variance"),
+            variance.alias("variance"),
         )
     )
 

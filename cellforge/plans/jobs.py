@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge import config as cfg
+from cellforge.functions.joins import materialize
 from cellforge.operators import (
     ambient,
     doublets,
@@ -21,9 +22,11 @@ from cellforge.operators import (
     qc,
     reads,
     reports,
+    samples,
     scoring,
 )
 from cellforge.sources import fastq, matrices, store
+from cellforge.sources.store import new_store_path
 from cellforge.sources.tables import Tables
 
 # Title of the stored configuration that the QC jobs follow by default.
@@ -182,6 +185,12 @@ def merge_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qc.merge_samples(t.manifest, t.droplets, t.features)
 
 
+def compare_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How alike the gene profiles of every two samples are."""
+    t = Tables(spark, tables_dir)
+    return samples.compare_samples(t.manifest, t.droplets, t.features)
+
+
 def fetch_features(spark: SparkSession, tables_dir: str, set_name: str = DISPLAY_GROUP) -> DataFrame:
     """Values of the display gene group for every called cell."""
     t = Tables(spark, tables_dir)
@@ -218,14 +227,27 @@ def droplet_rank_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reads to counts
 
 
+def _written(rows: DataFrame, path: str, by: str = "sample") -> DataFrame:
+    """Write ``rows`` in one folder for each sample (or other key) and go on from the written table."""
+    rows.write.partitionBy(by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def _split_fastq(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Valid pairs and quarantined records, written side by side in a new shared folder."""
+    records, out = Tables(spark, tables_dir).fastq, new_store_path(spark, "fastq")
+    pairs = _written(fastq.read_fastq(records), f"{out}/pairs")
+    return pairs, _written(fastq.quarantine_records(records), f"{out}/quarantine", by="run")
+
+
 def read_fastq(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid read pairs of every run."""
-    return fastq.read_fastq(Tables(spark, tables_dir).fastq)
+    """Valid read pairs of every run; records that can't be paired are written beside them."""
+    return _split_fastq(spark, tables_dir)[0]
 
 
 def quarantine_fastq_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """FASTQ records that cannot enter pairing, with the reason."""
-    return fastq.quarantine_records(Tables(spark, tables_dir).fastq)
+    """FASTQ records that cannot enter pairing, with the reason, written beside the valid pairs."""
+    return _split_fastq(spark, tables_dir)[1]
 
 
 def read_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,8 +274,9 @@ def _counted(t: Tables) -> DataFrame:
 
 
 def count_umis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Molecules and reads per sample, barcode and gene: the raw count matrix."""
-    return reads.count_umis(*_read_inputs(Tables(spark, tables_dir)))
+    """Molecules and reads per sample, barcode and gene: the raw count matrix, written by sample."""
+    raw = reads.count_umis(*_read_inputs(Tables(spark, tables_dir)))
+    return _written(raw, new_store_path(spark, "raw-counts"))
 
 
 def _read_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -261,13 +284,17 @@ def _read_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]
 
 
 def call_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cell barcodes called from molecule totals."""
-    return reads.call_cells(reads.count_umis(*_read_inputs(Tables(spark, tables_dir))))
+    """Cell barcodes called from molecule totals; their counts are written by sample."""
+    raw = count_umis(spark, tables_dir)
+    called = materialize(reads.call_cells(raw))
+    kept = raw.join(called.select("sample", "barcode"), ["sample", "barcode"], "left_semi")
+    _written(kept, new_store_path(spark, "filtered-counts"))
+    return called
 
 
 def barcode_rank_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Molecule total and rank of every barcode: the knee-plot table."""
-    return reads.barcode_rank_table(reads.count_umis(*_read_inputs(Tables(spark, tables_dir))))
+    return reads.barcode_rank_table(count_umis(spark, tables_dir))
 
 
 def sequencing_saturation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,8 +404,8 @@ def knn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snn_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shared-nearest-neighbour graph of every sample."""
-    return graph.snn_graph(_neighbours(Tables(spark, tables_dir)))
+    """Shared-nearest-neighbour graph of every sample, between different cells."""
+    return graph.snn_graph(_neighbours(Tables(spark, tables_dir))).where("src <> dst")
 
 
 def find_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
