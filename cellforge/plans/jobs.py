@@ -15,6 +15,7 @@ from cellforge.functions.joins import materialize
 from cellforge.operators import (
     ambient,
     doublets,
+    droplets,
     embed,
     graph,
     hashtags,
@@ -307,6 +308,39 @@ def approx_barcode_umis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reads.approx_barcode_umis(_counted(Tables(spark, tables_dir)))
 
 
+def reads_to_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw and filtered sparse matrices from sequencing reads, written with their feature list.
+
+    The written folder has the layout that the analysis opens: ``matrices``
+    by sample and matrix, and ``features``.
+    """
+    out = new_store_path(spark, "read-matrices")
+    positions = reads.feature_positions(Tables(spark, tables_dir).annotation)
+    positions.write.parquet(f"{out}/features")
+    positions = spark.read.schema(positions.schema).parquet(f"{out}/features")
+
+    counts = count_umis(spark, tables_dir)
+    called = reads.call_cells(counts).select("sample", "barcode")
+    filtered = counts.join(called, ["sample", "barcode"], "left_semi")
+    columns = ["sample", "matrix", "barcode", "indices", "data"]
+    matrix = [
+        reads.sparse_columns(rows, positions).withColumn("matrix", F.lit(name)).select(columns)
+        for name, rows in ((matrices.RAW, counts), (matrices.FILTERED, filtered))
+    ]
+    both = matrix[0].union(matrix[1])
+    both.write.partitionBy("sample", "matrix").parquet(f"{out}/matrices")
+    return spark.read.schema(both.schema).parquet(f"{out}/matrices").select(columns)
+
+
+def sequencing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run summary of every sequenced sample: pairs, barcodes, counted reads and cells."""
+    t = Tables(spark, tables_dir)
+    barcodes = materialize(reads.extract_barcodes(t.fastq, t.allow_list))
+    counted = reads.countable_reads(barcodes, reads.assign_genes(t.alignments, t.annotation))
+    molecules = materialize(reads.count_molecules(counted))
+    return reads.sequencing_report(t.fastq, barcodes, t.alignments, molecules)
+
+
 # ---------------------------------------------------------------- normalisation
 
 
@@ -374,6 +408,12 @@ def adjust_counts(spark: SparkSession, tables_dir: str, rho: float = FIXED_RHO)
     )
 
 
+def droplet_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely the background alone explains each raw droplet above 100 molecules."""
+    t = Tables(spark, tables_dir)
+    return droplets.background_test(t.manifest, t.droplets, t.features)
+
+
 def clr_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centred log-ratio hashtag values of every cell and tag."""
     t = Tables(spark, tables_dir)
@@ -466,11 +506,11 @@ def upsert_sample_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     Batches split the delivery by a hash of the key; copies of a column may
     land in the same or in different batches and still leave one stored row.
     """
-    droplets = Tables(spark, tables_dir).droplets
+    delivered = Tables(spark, tables_dir).droplets
     path = store.new_store_path(spark, "matrix-store")
     batch_of = F.pmod(F.xxhash64("barcode", "indices"), F.lit(STORE_BATCHES))
     for i in range(STORE_BATCHES):
-        store.upsert_matrices(spark, droplets.filter(batch_of == i), path)
+        store.upsert_matrices(spark, delivered.filter(batch_of == i), path)
     return store.read_store(spark, path)
 
 
