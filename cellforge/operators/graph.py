@@ -8,21 +8,21 @@
 * :func:`snn_graph` -- shared-neighbour weights ``s / (2k - s)`` from a join of
   the neighbour table with itself on the shared neighbour (a sparse product
   ``A A'``); skewed hub neighbours are split by adaptive skew-join handling.
-* :func:`louvain` -- modularity clustering: rounds of local moves (each node
-  joins the neighbouring community with the best modularity gain; a hashed half
-  of the nodes moves per round so that neighbours do not swap endlessly),
-  then communities are contracted into nodes and the next level runs.  Each
-  round's assignment is checkpointed to keep lineage short.
+* :func:`louvain` -- modularity clustering: rounds of local moves until they gain
+  nothing, then communities become the nodes of a smaller graph and the next
+  level runs, until a level gains nothing.  Every round is written to a table in
+  the shared folder, so each plans against stored rows only.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellforge.functions.joins import broadcast_bounded, materialize
+from cellforge.sources.store import new_store_path
 
 K_NEIGHBOURS = 20
 BLOCK_SIZE = 2000
@@ -117,7 +117,7 @@ def snn_graph(neighbours: DataFrame, k: int = K_NEIGHBOURS, prune: float = SNN_P
     lists = materialize(neighbours.select("sample", "barcode", "neighbor"))
     a = lists.select("sample", F.col("barcode").alias("src"), "neighbor")
     b = lists.select("sample", F.col("barcode").alias("dst"), "neighbor")
-    shared = a.join(b, ["sample", "neighbor"]).groupBy("sample", "src", "dst").agg(
+    shared = a.join(b, ["sample", "neighbor"]).where("src <> dst").groupBy("sample", "src", "dst").agg(
         F.count("*").alias("s")
     )
     weight = F.col("s") / (F.lit(2 * k) - F.col("s"))
@@ -149,80 +149,81 @@ def modularity(edges: DataFrame, labels: DataFrame, resolution: float = RESOLUTI
     return per.groupBy("sample").agg(F.sum(term).alias("modularity"))
 
 
-def _local_moves(
-    edges: DataFrame, assign: DataFrame, resolution: float, rounds: int, seed: int
-) -> DataFrame:
-    """Rounds of simultaneous best moves for a hashed half of the nodes.
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` written to a new table of the shared folder and read back."""
+    path = new_store_path(df.sparkSession, "louvain")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _with_totals(nodes: DataFrame) -> DataFrame:
+    """Add ``tot``, the summed degree of each node's community."""
+    tot = nodes.groupBy("sample", "community").agg(F.sum("degree").alias("tot"))
+    return nodes.join(tot, ["sample", "community"])
+
 
-    Stops early once two consecutive rounds (one of each move direction) move
-    no node; at most ``rounds`` rounds run.
+def _best_moves(edges: DataFrame, nodes: DataFrame, resolution: float, turn: int) -> DataFrame:
+    """Where each node goes next (``next``) and what it adds to the present modularity (``q``).
+
+    By a hash that changes with ``turn``, half of the communities only send
+    nodes and half only receive them, so that neighbours never swap places.
     """
-    degree = edges.groupBy("sample", F.col("src").alias("node")).agg(F.sum("weight").alias("k_i"))
-    two_m = edges.groupBy("sample").agg(F.sum("weight").alias("two_m"))
-    nodes = degree.join(broadcast_bounded(two_m), "sample").checkpoint()
-    quiet = 0
-    for r in range(rounds):
-        tot = assign.join(nodes, ["sample", "node"]).groupBy("sample", "community").agg(
-            F.sum("k_i").alias("tot")
-        )
-        links = (
-            edges.filter(F.col("src") != F.col("dst"))
-            .join(assign.withColumnRenamed("node", "dst"), ["sample", "dst"])
-            .groupBy("sample", F.col("src").alias("node"), "community")
-            .agg(F.sum("weight").alias("k_in"))
-        )
-        own = assign.withColumnRenamed("community", "own")
-        cand = (
-            links.join(own, ["sample", "node"])
-            .join(nodes, ["sample", "node"])
-            .join(tot, ["sample", "community"])
-        )
-        # gain of joining c (after leaving its own community); own community's
-        # total excludes the node itself.
-        tot_adj = F.when(F.col("community") == F.col("own"), F.col("tot") - F.col("k_i")).otherwise(
-            F.col("tot")
-        )
-        gain = F.col("k_in") - F.lit(resolution) * tot_adj * F.col("k_i") / F.col("two_m")
-        cand = cand.withColumn("gain", gain)
-        best_w = Window.partitionBy("sample", "node").orderBy(
-            F.col("gain").desc(), F.col("community").asc()
-        )
-        stay = cand.filter(F.col("community") == F.col("own")).select(
-            "sample", "node", F.col("gain").alias("stay_gain")
-        )
-        # Simultaneous moves must not swap neighbours (a -> b while b -> a): in even
-        # rounds nodes may only move to a smaller community label, in odd rounds
-        # only to a larger one, and a hashed half of the nodes sits each round out.
-        direction = (
-            F.col("community") < F.col("own") if r % 2 == 0 else F.col("community") > F.col("own")
-        )
-        moving = F.pmod(F.xxhash64(F.col("node"), F.lit(seed + r)), F.lit(2)) == 0
-        allowed = cand.filter(direction | (F.col("community") == F.col("own")))
-        best = allowed.withColumn("r", F.row_number().over(best_w)).filter("r = 1")
-        decided = best.join(stay, ["sample", "node"], "left").select(
-            "sample",
-            "node",
-            F.when(
-                moving & (F.col("gain") > F.coalesce("stay_gain", F.lit(0.0)) + F.lit(1e-12)),
-                F.col("community"),
-            ).alias("moved"),
-        )
-        assign = (
-            assign.join(decided, ["sample", "node"], "left")
-            .select(
-                "sample",
-                "node",
-                F.coalesce("moved", "community").alias("community"),
-                (F.col("moved").isNotNull() & (F.col("moved") != F.col("community"))).alias("changed"),
-            )
-            .checkpoint()
+    near = nodes.select("sample", F.col("node").alias("dst"), F.col("community").alias("to"), F.col("tot").alias("to_tot"))
+    links = (
+        edges.where("src <> dst")
+        .join(near, ["sample", "dst"])
+        .groupBy("sample", F.col("src").alias("node"), "to")
+        .agg(F.sum("weight").alias("link"), F.first("to_tot").alias("to_tot"))
+    )
+
+    def receives(community: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(community), F.lit(turn)), F.lit(2)) == 0
+
+    scale = F.lit(resolution) * F.col("degree") / F.col("two_m")
+    gain = F.col("link") - scale * F.col("to_tot")
+    allowed = (F.col("to") != F.col("community")) & receives("to") & ~receives("community")
+    state = ["degree", "self", "two_m", "community", "tot"]
+    best = (
+        nodes.join(links, ["sample", "node"], "left")
+        .groupBy("sample", "node", *state)
+        .agg(
+            F.max(F.when(allowed, F.struct(gain.alias("gain"), "to"))).alias("best"),
+            F.coalesce(F.sum(F.when(F.col("to") == F.col("community"), F.col("link"))), F.lit(0.0)).alias("own"),
         )
-        moved = assign.filter("changed").limit(1).count()
-        assign = assign.drop("changed")
-        quiet = quiet + 1 if moved == 0 else 0
-        if quiet >= 2:
-            break
-    return assign
+    )
+    stay = F.col("own") - scale * (F.col("tot") - F.col("degree"))
+    inside = (F.col("own") + F.col("self")) / F.col("two_m")
+    return best.select(
+        "sample",
+        "node",
+        *state,
+        F.when(F.col("best.gain") > stay + 1e-12, F.col("best.to")).otherwise(F.col("community")).alias("next"),
+        (inside - scale * F.col("tot") / F.col("two_m")).alias("q"),
+    )
+
+
+def _settle(edges: DataFrame, resolution: float, first_turn: int) -> tuple[DataFrame, float]:
+    """Move nodes until modularity stops rising: ``sample, node, community`` and the modularity.
+
+    Moves of one round are made at once and can undo each other, so the best
+    round is kept; four rounds in a row without a rise end the level.
+    """
+    degrees = edges.groupBy("sample", F.col("src").alias("node")).agg(
+        F.sum("weight").alias("degree"),
+        F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0.0)).alias("self"),
+    )
+    weights = edges.groupBy("sample").agg(F.sum("weight").alias("two_m"))
+    nodes = degrees.join(weights, "sample").withColumn("community", F.col("node"))
+    best, most, turn, idle = None, float("-inf"), first_turn, 0
+    while idle < 4:
+        step = _kept(_best_moves(edges, _with_totals(nodes), resolution, turn))
+        reached = step.agg(F.sum("q")).first()[0] or 0.0
+        idle = 0 if reached > most + 1e-6 else idle + 1
+        if best is None or reached > most:
+            best, most = step.select("sample", "node", "community"), reached
+        nodes = step.select("sample", "node", "degree", "self", "two_m", F.col("next").alias("community"))
+        turn += 1
+    return best, most
 
 
 def _absorb_singletons(edges: DataFrame, membership: DataFrame) -> DataFrame:
@@ -252,48 +253,39 @@ def _absorb_singletons(edges: DataFrame, membership: DataFrame) -> DataFrame:
 
 
 def louvain(
-    edges: DataFrame,
-    resolution: float = RESOLUTION,
-    levels: int = 1,
-    rounds: int = 8,
-    seed: int = 1337,
+    edges: DataFrame, resolution: float = RESOLUTION, cells: DataFrame | None = None
 ) -> DataFrame:
     """Louvain communities of every unit's graph, labelled 0.. by descending size.
 
     ``edges``: ``sample, src, dst, weight`` with both directions present.
+    Cells of ``cells`` (``sample, barcode``) without an edge form clusters of their own.
     Returns ``sample, barcode, cluster``.  Requires ``spark.checkpoint.dir``.
     """
-    from cellforge.session import checkpoint_dir
-
-    checkpoint_dir(edges.sparkSession)
-    # The graph arrives with a long lineage (normalisation, PCA, neighbours); cut it
-    # once so that every round plans against stored edges.
-    graph = edges.select("sample", "src", "dst", "weight").checkpoint()
-    base = graph
-    nodes = graph.select("sample", F.col("src").alias("node")).distinct()
-    membership = nodes.select("sample", F.col("node").alias("barcode"), F.col("node").alias("group"))
-    for level in range(levels):
-        assign = graph.select("sample", F.col("src").alias("node")).distinct().withColumn(
-            "community", F.col("node")
-        )
-        assign = _local_moves(graph, assign, resolution, rounds, seed + 100 * level)
-        membership = (
-            membership.join(
-                assign.withColumnRenamed("node", "group"), ["sample", "group"]
+    base = graph = _kept(edges.select("sample", "src", "dst", "weight"))
+    membership = base.select("sample", F.col("src").alias("barcode"), F.col("src").alias("group")).distinct()
+    most, level = float("-inf"), 0
+    while True:
+        moved, reached = _settle(graph, resolution, 1000 * level)
+        if reached <= most + 1e-6:
+            break
+        most, level = reached, level + 1
+        membership = _kept(
+            membership.join(moved.withColumnRenamed("node", "group"), ["sample", "group"]).select(
+                "sample", "barcode", F.col("community").alias("group")
             )
-            .select("sample", "barcode", F.col("community").alias("group"))
-            .checkpoint()
         )
-        a = assign.withColumnRenamed("node", "src").withColumnRenamed("community", "c_src")
-        b = assign.withColumnRenamed("node", "dst").withColumnRenamed("community", "c_dst")
-        graph = (
+        a = moved.select("sample", F.col("node").alias("src"), F.col("community").alias("from"))
+        b = moved.select("sample", F.col("node").alias("dst"), F.col("community").alias("to"))
+        graph = _kept(
             graph.join(a, ["sample", "src"])
             .join(b, ["sample", "dst"])
-            .groupBy("sample", F.col("c_src").alias("src"), F.col("c_dst").alias("dst"))
+            .groupBy("sample", F.col("from").alias("src"), F.col("to").alias("dst"))
             .agg(F.sum("weight").alias("weight"))
-            .checkpoint()
         )
     membership = _absorb_singletons(base, membership)
+    if cells is not None:
+        alone = cells.join(membership, ["sample", "barcode"], "left_anti")
+        membership = membership.union(alone.select("sample", "barcode", F.col("barcode").alias("group")))
     sizes = membership.groupBy("sample", "group").agg(
         F.count("*").alias("n"), F.min("barcode").alias("first")
     )

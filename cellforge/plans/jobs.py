@@ -19,6 +19,7 @@ from cellforge.operators import (
     embed,
     graph,
     hashtags,
+    markers,
     normalize,
     qc,
     reads,
@@ -445,20 +446,26 @@ def knn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snn_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared-nearest-neighbour graph of every sample, between different cells."""
-    return graph.snn_graph(_neighbours(Tables(spark, tables_dir))).where("src <> dst")
+    return graph.snn_graph(_neighbours(Tables(spark, tables_dir)))
 
 
 def find_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Louvain clusters (resolution 0.8) of the shared-neighbour graph.
+    """The Louvain cluster (resolution 0.8) of every called cell, written by sample.
 
-    The graph is written to a table in the shared folder first, so the
-    clustering rounds plan against stored edges rather than the whole
-    normalisation and neighbour lineage.
+    ``cluster`` is null for the cells of samples too small to have variable genes.
     """
-    path = store.new_store_path(spark, "snn-edges")
-    graph.snn_graph(_neighbours(Tables(spark, tables_dir))).write.parquet(path)
-    edges = spark.read.schema("sample string, src string, dst string, weight double").parquet(path)
-    return graph.louvain(edges)
+    t = Tables(spark, tables_dir)
+    near = materialize(_neighbours(t))
+    labels = graph.louvain(graph.snn_graph(near), cells=near.select("sample", "barcode").distinct())
+    cells = matrices.called_cells(t.droplets).join(labels, ["sample", "barcode"], "left")
+    return _written(cells, new_store_path(spark, "clusters"))
+
+
+def cluster_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each gene sets each cluster apart from the sample's other cells."""
+    t = Tables(spark, tables_dir)
+    labels = find_clusters(spark, tables_dir).where("cluster is not null")
+    return markers.cluster_markers(t.droplets, t.features, labels)
 
 
 # ---------------------------------------------------------------- doublets and gene-set scores

@@ -48,6 +48,58 @@ def test_louvain_splits_two_triangles(spark):
     assert q == pytest.approx(0.457143, abs=1e-6)
 
 
+def test_louvain_finds_planted_clusters_and_keeps_lone_cells(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    size, groups = 15, 6
+    rows = []
+    for i in range(size * groups):
+        for j in range(i):
+            if rng.random() < (0.6 if i // size == j // size else 0.02):
+                rows += [("u", f"c{i:02d}", f"c{j:02d}", 0.5), ("u", f"c{j:02d}", f"c{i:02d}", 0.5)]
+    cells = spark.createDataFrame([("u", "c00"), ("u", "lone"), ("v", "only")], "sample string, barcode string")
+    edges = spark.createDataFrame(rows, "sample string, src string, dst string, weight double")
+    got = {(r.sample, r.barcode): r.cluster for r in graph.louvain(edges, cells=cells).collect()}
+    found = [{got["u", f"c{g * size + i:02d}"] for i in range(size)} for g in range(groups)]
+    assert sorted(map(sorted, found)) == [[g] for g in range(groups)]
+    assert (got["u", "lone"], got["v", "only"]) == (groups, 0)
+
+
+def test_markers_against_all_pairs_of_cells(spark):
+    from math import erfc, log2, sqrt
+
+    from cellforge.operators import markers
+
+    counts = {"a": [4, 0, 1], "b": [2, 0, 2], "c": [0, 3, 1], "d": [0, 1, 1], "e": [0, 0, 0], "f": [1, 1, 2]}
+    clusters = dict(zip(counts, [0, 0, 1, 1, 1, 0]))
+    droplets = [
+        ("s", "filtered", b, [i for i in range(3) if v[i]], [float(x) for x in v if x]) for b, v in counts.items()
+    ]
+    features = [("s", "filtered", i, f"g{i}", f"G{i}", "Gene Expression") for i in range(4)]
+    got = markers.cluster_markers(
+        spark.createDataFrame(droplets, DROPLETS),
+        spark.createDataFrame(
+            features,
+            "sample string, matrix string, feature_idx int, feature_id string, feature string, modality string",
+        ),
+        spark.createDataFrame(
+            [("s", b, c) for b, c in clusters.items()] + [("t", "x", 0)], "sample string, barcode string, cluster int"
+        ),
+    ).collect()
+    assert len(got) == 6
+    for r in got:
+        x = {b: 1e4 * v[r.feature_idx] / max(sum(v), 1) for b, v in counts.items()}
+        inside = [x[b] for b in x if clusters[b] == r.cluster]
+        outside = [x[b] for b in x if clusters[b] != r.cluster]
+        auc = sum((i > o) + (i == o) / 2 for i in inside for o in outside) / 9
+        tied = sum(k**3 - k for k in (list(x.values()).count(v) for v in set(x.values())))
+        z = (auc * 9 - 4.5) / sqrt(9 / 12 * (7 - tied / 30))
+        assert r.auc == pytest.approx(auc) and r.p_value == pytest.approx(erfc(abs(z) / sqrt(2)))
+        assert r.pct_in == sum(v > 0 for v in inside) / 3 and r.pct_out == sum(v > 0 for v in outside) / 3
+        assert r.log2_fc == pytest.approx(log2((1 + sum(inside) / 3) / (1 + sum(outside) / 3)))
+
+
 def test_exact_knn_against_brute_force(spark):
     import numpy as np
 
