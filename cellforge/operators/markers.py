@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from cellforge.functions.joins import broadcast_bounded, materialize
 from cellforge.operators.normalize import gene_counts
@@ -19,7 +20,7 @@ from cellforge.sources.matrices import FILTERED, matrix_feature_list
 SCALE = 10_000.0
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def two_sided(z: pd.Series) -> pd.Series:
     """The chance of a standard normal value at least as far from 0 as ``z``."""
     from math import erfc, sqrt

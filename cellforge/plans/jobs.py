@@ -14,6 +14,7 @@ from cellforge import config as cfg
 from cellforge.functions.joins import materialize
 from cellforge.operators import (
     ambient,
+    contamination,
     doublets,
     droplets,
     embed,
@@ -428,6 +429,21 @@ def demultiplex(spark: SparkSession, tables_dir: str, cutoff: float = HTO_CUTOFF
     return hashtags.demultiplex(hashtags.clr_normalize(grid), hashtags.constant_cutoffs(grid, cutoff))
 
 
+def hashtag_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count above which a cell carries a tag, fitted for each sample and tag."""
+    t = Tables(spark, tables_dir)
+    grid = hashtags.tag_grid(t.manifest, t.droplets, t.features)
+    return hashtags.fitted_cutoffs(hashtags.clr_normalize(grid))
+
+
+def demultiplex_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hashtagged cells that carry one tag by the fitted cutoffs; all classes are written."""
+    t = Tables(spark, tables_dir)
+    clr = materialize(hashtags.clr_normalize(hashtags.tag_grid(t.manifest, t.droplets, t.features)))
+    classes = hashtags.demultiplex(clr, hashtags.fitted_cutoffs(clr))
+    return _written(classes, new_store_path(spark, "hashtag-classes")).where("class = 'Singlet'")
+
+
 # ---------------------------------------------------------------- neighbours and clusters
 
 # Principal components used by the neighbour graph of the final clustering.
@@ -449,13 +465,13 @@ def snn_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.snn_graph(_neighbours(Tables(spark, tables_dir)))
 
 
-def find_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def find_clusters(spark: SparkSession, tables_dir: str, dims: int = GRAPH_DIMS) -> DataFrame:
     """The Louvain cluster (resolution 0.8) of every called cell, written by sample.
 
     ``cluster`` is null for the cells of samples too small to have variable genes.
     """
     t = Tables(spark, tables_dir)
-    near = materialize(_neighbours(t))
+    near = materialize(_neighbours(t, dims))
     labels = graph.louvain(graph.snn_graph(near), cells=near.select("sample", "barcode").distinct())
     cells = matrices.called_cells(t.droplets).join(labels, ["sample", "barcode"], "left")
     return _written(cells, new_store_path(spark, "clusters"))
@@ -468,6 +484,47 @@ def cluster_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markers.cluster_markers(t.droplets, t.features, labels)
 
 
+# ---------------------------------------------------------------- contamination
+
+# Principal components used by the clustering before decontamination.
+EARLY_DIMS = 40
+
+
+def _early_clusters(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Called cells' gene counts and the clusters of the first, coarse look at them."""
+    t = Tables(spark, tables_dir)
+    counts = materialize(ambient.called_gene_counts(t.droplets, t.features))
+    return counts, find_clusters(spark, tables_dir, EARLY_DIMS).where("cluster is not null")
+
+
+def _rho(t: Tables, counts: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    profile = ambient.soup_profile(t.manifest, t.droplets, t.features)
+    shares = materialize(ambient.soup_shares_by_name(profile))
+    found = contamination.soup_markers(counts, labels)
+    return shares, contamination.estimate_rho(counts, labels, shares, found)
+
+
+def soup_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genes typical of one cluster, from which contamination can be told."""
+    return contamination.soup_markers(*_early_clusters(spark, tables_dir))
+
+
+def estimate_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contaminated fraction of each sample whose raw droplets and markers allow an estimate."""
+    return _rho(Tables(spark, tables_dir), *_early_clusters(spark, tables_dir))[1]
+
+
+def decontaminate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Called cells' gene counts less the estimated background, written by sample.
+
+    Samples without raw droplets or without an estimate keep their counts.
+    """
+    counts, labels = _early_clusters(spark, tables_dir)
+    shares, rho = _rho(Tables(spark, tables_dir), counts, labels)
+    adjusted = ambient.adjust_counts(counts, shares, rho.select("sample", "rho"))
+    return _written(adjusted, new_store_path(spark, "decontaminated"))
+
+
 # ---------------------------------------------------------------- doublets and gene-set scores
 
 
