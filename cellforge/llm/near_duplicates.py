@@ -3,10 +3,12 @@
 A sketch takes, under one random order of all five-word shingles, the two
 smallest of a text and keeps them in their order in the text; equal shingles are
 told apart by their occurrence number.  Texts that share such a pair are likely
-to be close in edit distance, not only in vocabulary.  Each text is compared
-with the leaders of its sketch buckets, never with all members, so work grows
-with the number of texts even where thousands are copies.  A link stands when at
-least 80% of the words align.
+to be close in edit distance, not only in vocabulary.  Each text is first compared
+with the leaders of its sketch buckets, which joins most copies at little cost.
+Members of a bucket that are still in different classes are then compared with
+each other, block by block, so every pair that shares a bucket is either
+compared or joined through others.  A link stands when at least 80% of the words
+align.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from cellforge.llm.frames import stored
 from cellforge.llm.word_hashes import U, hashed_words, mixed, slices
 
 SHINGLE = 5
+BLOCK = 200  # texts of a bucket that are compared at once with as many others
+BINS = 512
 PLACES = np.array([pow(0xD6E8FEB86659FD93, k, 1 << 64) for k in range(SHINGLE)], U)
 
 
@@ -205,30 +209,127 @@ def verified(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.select("a", "b", "left", "right").mapInArrow(align, f"a {kind}, b {kind}")
 
 
-def bucket_pairs(keys: DataFrame) -> DataFrame:
-    """``a, b``: each text of a bucket with the bucket's two leaders.
+def bucket_leaders(keys: DataFrame) -> DataFrame:
+    """``_key, x, y, n``: two leaders and the size of every bucket with more than one text.
 
     Leaders are the first and last by a hash of their id, the same order in all
     buckets, so the members of a large group mostly meet the same few leaders.
     """
-    rank = F.xxhash64("id")
-    leaders = stored(
-        keys.groupBy("key")
-        .agg(F.min(F.struct(rank, "id")).alias("x"), F.max(F.struct(rank, "id")).alias("y"))
-        .where("x.id <> y.id")
-        .select(F.col("key").alias("_key"), F.explode(F.array("x.id", "y.id")).alias("a"))
+    ranked = F.struct(F.xxhash64("id"), "id")
+    return stored(
+        keys.groupBy(F.col("key").alias("_key"))
+        .agg(F.min(ranked).alias("x"), F.max(ranked).alias("y"), F.count("*").alias("n"))
+        .select("_key", F.col("x.id").alias("x"), F.col("y.id").alias("y"), "n")
+        .where("x <> y")
     )
-    met = keys.join(leaders, F.col("key") == F.col("_key")).where("a <> id")
+
+
+def bucket_pairs(keys: DataFrame, leaders: DataFrame) -> DataFrame:
+    """``a, b``: each text of a bucket with the bucket's two leaders."""
+    each = leaders.select("_key", F.explode(F.array("x", "y")).alias("a"))
+    met = keys.join(each, F.col("key") == F.col("_key")).where("a <> id")
     return met.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
 
+def open_members(keys: DataFrame, leaders: DataFrame, roots: DataFrame) -> DataFrame:
+    """``id, key, place, class, low, high, left``: what is to be compared in buckets that span several classes.
+
+    The members of a bucket, without its leaders, are dealt into blocks of about
+    :data:`BLOCK`; a class that fills a block has blocks of its own, which never
+    meet each other.  Rows with the same ``key, low, high`` are two blocks to
+    compare, or one with itself; ``left`` marks the first block.
+    """
+    classes = roots.select(F.col("id").alias("_id"), "root")
+    rest = stored(
+        keys.join(leaders.where("n > 3"), F.col("key") == F.col("_key"))
+        .where("id <> x and id <> y")
+        .join(classes, F.col("id") == F.col("_id"), "left")
+        .select("id", "key", "place", F.coalesce("root", "id").alias("class"))
+    )
+    sizes = rest.groupBy(F.col("key").alias("_key"), F.col("class").alias("_class")).agg(F.count("*").alias("_n"))
+    sizes = stored(sizes)
+    spread = (
+        sizes.groupBy(F.col("_key").alias("_open"))
+        .agg(F.count("*").alias("_classes"), F.sum(F.when(F.col("_n") < BLOCK, F.col("_n"))).alias("_small"))
+        .where("_classes > 1")
+    )
+    sizes = sizes.join(spread, F.col("_key") == F.col("_open")).withColumn("_own", F.col("_n") >= BLOCK)
+    parts = F.ceil(F.when(F.col("_own"), F.col("_n")).otherwise(F.col("_small")) / BLOCK)
+    own = F.when(F.col("_own"), F.col("class"))
+    members = stored(
+        rest.join(sizes, (F.col("key") == F.col("_key")) & (F.col("class") == F.col("_class")))
+        .withColumn("own", own)
+        .withColumn("block", F.xxhash64(F.col("own").isNull(), "own", F.pmod(F.xxhash64("id"), parts)))
+        .select("id", "key", "place", "class", "own", "block")
+    )
+    blocks = stored(members.select("key", "own", "block").distinct())
+    others = blocks.select(F.col("key").alias("_key"), F.col("own").alias("_own"), F.col("block").alias("high"))
+    meet = (F.col("key") == F.col("_key")) & (F.col("block") <= F.col("high"))
+    meet = meet & (F.col("own").isNull() | F.col("_own").isNull() | (F.col("own") != F.col("_own")))
+    met = blocks.join(others, meet).select("_key", F.col("block").alias("low"), "high")
+    met = met.withColumn("_block", F.explode(F.array_distinct(F.array("low", "high"))))
+    return members.join(met, (F.col("key") == F.col("_key")) & (F.col("block") == F.col("_block"))).select(
+        "id", "key", "place", "class", "low", "high", (F.col("block") == F.col("low")).alias("left")
+    )
+
+
+def block_links(members: DataFrame, least: float) -> DataFrame:
+    """``a, b``: links between the classes of :func:`open_members` rows with ``words`` and ``keys``."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        words = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows["words"]]
+        left = rows["left"].to_numpy()
+        label = rows["class"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        keys = np.array(rows["keys"].to_pylist())
+        place = rows["place"][0].as_py()
+        i, j = np.triu_indices(len(words), 1) if left.all() else map(np.ravel, np.meshgrid(np.flatnonzero(left), np.flatnonzero(~left)))
+        apart = label[i] != label[j]
+        i, j = i[apart], j[apart]
+        for k in range(place):  # such pairs meet in an earlier bucket
+            new = keys[i, k] != keys[j, k]
+            i, j = i[new], j[new]
+        size = np.array([len(x) for x in words])
+        bins = np.stack([np.bincount(x % BINS, minlength=BINS) for x in words]).astype(np.uint32)
+        found = []
+        for at in range(0, len(i), 4096):
+            a, b = i[at : at + 4096], j[at : at + 4096]
+            # No alignment matches more words than the texts have in common bins.
+            needed = np.maximum(size[a], size[b]) * least - 1e-9
+            able = np.minimum(size[a], size[b]) >= needed
+            a, b, needed = a[able], b[able], needed[able]
+            able = np.minimum(bins[a], bins[b]).sum(1) >= needed
+            a, b = a[able], b[able]
+            while len(a):
+                apart = label[a] != label[b]
+                a, b = a[apart], b[apart]
+                if not len(a):
+                    break
+                close = close_pairs([words[x] for x in a[:256]], [words[x] for x in b[:256]], least)
+                for x, y in zip(a[:256][close], b[:256][close]):
+                    if label[x] != label[y]:
+                        label[label == label[y]] = label[x]
+                        found += [int(x), int(y)]
+                a, b = a[256:], b[256:]
+        # Each class links to the smallest it was joined with, so that other blocks give the same links.
+        joined: dict[int, set] = {}
+        for x in found:
+            joined.setdefault(label[x], set()).add(rows["class"][x].as_py())
+        links = [(min(group), one) for group in joined.values() for one in group if one != min(group)]
+        return pa.table([pa.array([x[k] for x in links], rows.schema.field("class").type) for k in (0, 1)], ["a", "b"])
+
+    kind = members.schema["class"].dataType.simpleString()
+    return members.groupBy("key", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}").distinct()
+
+
 def duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int = 16) -> DataFrame:
     """``doc_id, class_id, kept`` for every row of ``docs`` (``doc_id, text``).
 
     ``class_id`` is the smallest id among the documents that links and equal
     texts lead to; the document with that id is kept.  Words are compared in
     lower case.  Null texts and those without a word equal no other and stay.  A pair whose shingles overlap by half shares a bucket with
-    a probability of about 0.99, closer pairs nearly always.
+    a probability of about 0.99, closer pairs nearly always.  All pairs that
+    share a bucket count, however large it is.
     """
     sketched_docs = stored(with_sketches(docs, sketches))
     texts = stored(
@@ -236,12 +337,18 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int = 16) -
         .groupBy("same1", "same2")
         .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
     )
-    pairs = stored(bucket_pairs(texts.select("id", F.explode("keys").alias("key"))))
+    keys = texts.select("id", F.posexplode("keys").alias("place", "key"))
+    leaders = bucket_leaders(keys)
+    pairs = stored(bucket_pairs(keys, leaders))
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     words = stored(with_words(docs.join(broadcast_bounded(wanted), "doc_id", "left_semi")))
     left = words.select(F.col("id").alias("a"), F.col("words").alias("left"))
     right = words.select(F.col("id").alias("b"), F.col("words").alias("right"))
     roots = connected(verified(pairs.join(left, "a").join(right, "b"), least))
+    members = open_members(keys, leaders, roots).join(words, "id").join(texts.select("id", "keys"), "id")
+    more = stored(block_links(members, least))
+    if not more.isEmpty():
+        roots = connected(roots.select("id", "root").union(more).toDF("a", "b"))
 
     classes = stored(
         texts.join(roots, "id", "left").select(

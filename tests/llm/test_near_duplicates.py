@@ -94,6 +94,16 @@ def test_planted_copies_meet_and_others_do_not(planted):
     assert keep_one(docs).count() == len(least)
 
 
+def test_copies_that_resemble_only_their_base_are_one_class(spark):
+    base, rows = text(500), []
+    for i in range(100):
+        at = RND.randrange(500)
+        rows.append((i, " ".join(base[:at] + text(110) + base[at:])))
+    rows.append((100, " ".join(base)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.class_id for r in duplicate_classes(docs).collect()} == {0}
+
+
 def test_odd_rows(odd_docs, no_docs):
     classes = {r.doc_id: r.class_id for r in duplicate_classes(odd_docs).collect()}
     assert classes == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8}
