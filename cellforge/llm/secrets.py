@@ -25,13 +25,15 @@ class Rule:
     """A kind of secret: ``head``, then one or more characters of the class ``value``.
 
     Matches with fewer than ``least`` characters after the head are dropped
-    after matching, so they still use up their text.
+    after matching, so they still use up their text.  What matches ``rest``
+    right after the value belongs to the secret.
     """
 
     kind: str
     head: str
     value: str
     least: int
+    rest: str = ""
 
     @property
     def pattern(self) -> str:
@@ -49,11 +51,20 @@ NAMES = "|".join(map(any_case, ("password", "passwd", "secret", "token", "api_?k
 
 WEB = "A-Za-z0-9_-"
 
+# The body of a private key up to its END line.  A key without that line goes on
+# as far as its header lines and runs of base64 do.
+KEY_END = r"(?:[^-]|-{1,4}[^-])*-----END [A-Z ]*PRIVATE KEY-----"
+KEY_GAP = r"(?:[\x09-\x0D\x20]|\\[rn])+"
+KEY_CUT = (
+    r"(?:\x0D?\x0A[A-Za-z-]+:\x20[^\x0A]*)*"
+    rf"(?:{KEY_GAP}[A-Za-z0-9+/=]{{16,}})+(?:{KEY_GAP}[A-Za-z0-9+/=]+)?"
+)
+
 RULES = (
     Rule("assign", rf"""(?:{NAMES})["']?\x20*[:=]\x20*["']?""", VALUE, 12),
     Rule("access", "AKIA", "A-Z0-9", 14),
     Rule("hex", "", "0-9a-f", 16),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY----", "-", 1),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY----", "-", 1, f"{KEY_END}|{KEY_CUT}"),
     Rule("repository_token", "gh[oprsu]_", "A-Za-z0-9", 30),
     Rule("chat_token", "xox[abeoprs]-", "A-Za-z0-9-", 10),
     Rule("signed_token", rf"eyJ[{WEB}]+\.eyJ[{WEB}]+\.", WEB, 10),
@@ -68,7 +79,8 @@ class Scanner:
         self.rules = rules
         self.all = compile_patterns(patterns, anywhere=True)
         self.back = [compile_patterns([p], anywhere=False, backwards=True) for p in patterns]
-        self.ahead = [compile_patterns([p], anywhere=False) for p in patterns]
+        whole = [f"{p}(?:{r.rest})?" if r.rest else p for p, r in zip(patterns, rules)]
+        self.ahead = [compile_patterns([p], anywhere=False) for p in whole]
         self.heads = [compile_patterns([r.head], anywhere=False) for r in rules]
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellforge.llm.automaton import compile_patterns
-from cellforge.llm.secrets import RULES, mask_secrets, scanner, secret_spans
+from cellforge.llm.secrets import RULES, mask_secrets, masked, scanner, secret_spans
 
 ASSIGN = re.compile(
     r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)"""
@@ -50,6 +50,25 @@ def test_automaton_accepts_what_the_pattern_matches(pattern):
         assert (state >= auto.accepting) == bool(re.fullmatch(pattern, text)), text
 
 
+def test_a_private_key_is_masked_to_its_end():
+    # Invented keys: repeated letters in the usual layout.
+    body = "\n".join(["MIIEabcd+/" * 6] * 5 + ["Zz09=="])
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    header = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n"
+    find, kinds = scanner(RULES).spans, [r.kind for r in RULES]
+    for key in (
+        f"{begin}\n{body}\n{end}",
+        f"{begin}\n{header}\n{body}\n{end}",
+        f"{begin}\n{body}\n{end}".replace("\n", "\\n"),
+        f"{begin}\n{body}",
+        f"{begin}\r\n{header}\n{body}",
+        begin,
+    ):
+        spans = [s for s in find(f"é {key}\n\n- so it ends. {key}") if kinds[s[2]] == "private_key"]
+        assert [b - a for a, b, _ in spans] == [len(key)] * 2, key
+        assert masked(f"é {key}\n\n- so it ends.", find, kinds) == "é <private_key>\n\n- so it ends."
+
+
 def test_odd_rows_and_masking(spark, odd_docs, no_docs):
     rows = odd_docs.select("doc_id", secret_spans(F.col("text")).alias("s")).collect()
     assert {r.doc_id: len(r.s) for r in rows} == dict.fromkeys(range(1, 9), 0)
