@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.llm import mixing, near_duplicates, packing, quality_rules, secrets
-from cellforge.llm.frames import table
+from cellforge.llm.frames import stored, table
 from cellforge.llm.jobs import default_ranks
 from cellforge.session import checkpoint_dir
 
@@ -45,8 +45,10 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of at most 1024."""
-    return packing.pack(packing.token_pieces(docs, default_ranks()).drop("ids"))
+    """Place the tokens of all documents in sequences of at most 1024; ``ids`` holds those of each piece."""
+    pieces = packing.token_pieces(docs, default_ranks()).withColumn("_row", F.monotonically_increasing_id())
+    pieces = stored(pieces)
+    return packing.pack(pieces.drop("ids")).join(pieces.select("_row", "ids"), "_row").drop("_row")
 
 
 STAGES = [
