@@ -31,6 +31,7 @@ WIDTH = 16
 IDS = 1 << 16
 END = 50_257  # closes every text
 PARTS = 3
+OWN = 1024  # ids with rows of their own
 
 
 def token_ids(data: np.ndarray, starts: np.ndarray, ranks_file: str) -> list[np.ndarray]:
@@ -115,14 +116,36 @@ def corpus_counts(docs: DataFrame, ranks_file: str, languages: int = 4) -> DataF
     return grouped.mapInArrow(count, "kind string, key bigint, n bigint, ids binary")
 
 
+def most_frequent(single: np.ndarray, own: int) -> np.ndarray:
+    """The ``own`` ids with the highest counts."""
+    return np.argsort(-single, kind="stable")[:own]
+
+
+def model_counts(pairs: DataFrame, own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The count of every id over all ``pairs`` (``key, n``), and the pairs of the ``own`` most frequent ids."""
+    ids = pairs.groupBy((F.col("key") % IDS).alias("id")).agg(F.sum("n").alias("n")).toArrow()
+    single = np.zeros(IDS)
+    single[ids["id"].to_numpy()] = ids["n"].to_numpy()
+    top = pairs.sparkSession.createDataFrame([(int(x),) for x in most_frequent(single, own)], "_id bigint")
+    for place in (F.col("key") % IDS, F.shiftright("key", 16) % IDS):
+        pairs = pairs.join(F.broadcast(top), place == F.col("_id"), "left_semi")
+    kept = pairs.toArrow()
+    return kept["key"].to_numpy(), kept["n"].to_numpy(), single
+
+
 class Model:
-    """Corpus probabilities and the trained tables; ``own`` ids have rows of their own."""
+    """Corpus probabilities and the trained tables; ``own`` ids have rows of their own.
+
+    ``single`` holds the count of every id; without it the pairs are taken for all there are.
+    """
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray, own: int = 1024, seed: int = 1):
+    def __init__(
+        self, pairs: np.ndarray, counts: np.ndarray, single: np.ndarray | None = None, own: int = OWN, seed: int = 1
+    ):
         group, before, after = pairs // IDS**2, pairs // IDS % IDS, pairs % IDS
-        single = np.bincount(after, counts, IDS) + 0.01
+        single = (np.bincount(after, counts, IDS) if single is None else single) + 0.01
         self.alone = (single / single[: END + 1].sum()).astype(np.float32)
-        top = np.argsort(-single, kind="stable")[:own]
+        top = most_frequent(single, own)
         self.row = np.full(IDS, own, np.int32)  # all other ids share the last row
         self.row[top] = np.arange(own)
         both = (self.row[before] < own) & (self.row[after] < own)
@@ -299,9 +322,8 @@ def language_scores(docs: DataFrame, training: Column, ranks_file: str, frequent
     common = words.where(F.col("n") >= bound).orderBy("key").toArrow()
     keys, logs = common["key"].to_numpy(), np.log10(common["n"].to_numpy() + 1.0)
 
-    pairs = gathered.where("kind = 'pair'").groupBy("key").agg(F.sum("n").alias("n"))
-    pairs = pairs.orderBy(F.desc("n"), "key").limit(1 << 21).toArrow()
-    shared = spark.sparkContext.broadcast(Model(pairs["key"].to_numpy(), pairs["n"].to_numpy()))
+    pairs = stored(gathered.where("kind = 'pair'").groupBy("key").agg(F.sum("n").alias("n")))
+    shared = spark.sparkContext.broadcast(Model(*model_counts(pairs, OWN)))
     weights = trained(shared, gathered.where("kind = 'window'"))
     frequent_words = spark.sparkContext.broadcast((keys, logs))
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -9,7 +9,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellforge.llm.attention_lm import CONTEXT, END, IDS, STEP, Model, language_scores, neighbours
+from cellforge.llm.attention_lm import (
+    CONTEXT,
+    END,
+    IDS,
+    STEP,
+    Model,
+    language_scores,
+    model_counts,
+    most_frequent,
+    neighbours,
+)
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +70,17 @@ def test_gradients_equal_differences(model):
         assert grad[name][at] == pytest.approx((high - low) / 0.04, rel=0.05, abs=2e-5)
 
 
+def test_ids_count_in_full_beside_millions_of_pairs(spark):
+    many = spark.range(2_200_000).select(((F.col("id") % 1500) * IDS + F.floor(F.col("id") / 1500)).alias("key"), F.lit(2).alias("n"))
+    rare = spark.range(5000).select((F.col("id") * IDS + 40_000).alias("key"), F.lit(1).alias("n"))
+    pairs, counts, single = model_counts(many.union(rare), own=20)
+    assert single[40_000] == 5000 and single.sum() == 4_405_000
+    top = most_frequent(single, 20)
+    assert top[0] == 40_000
+    assert len(pairs) == len(counts) and set(pairs % IDS) | set(pairs // IDS % IDS) == set(top)
+    assert Model(pairs, counts, single, own=20).alone[40_000] == pytest.approx(5000 / 4_405_000, rel=1e-3)
+
+
 def test_scores(spark, odd_docs, no_docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rnd = random.Random(8)
