@@ -7,7 +7,7 @@ each large language of the corpus; how well they predicted the text so far
 decides how much each one counts.  The middle part is causal
 self-attention: the current id asks which earlier ids stood before a similar
 place, and votes for what came next there.  Corpus counts come from every
-training text; the attention is trained on a window of each of them, partition
+training text; the attention is trained on all of them from end to end, partition
 by partition, and averaged.
 """
 
@@ -68,7 +68,7 @@ def language_group(docs: DataFrame, most: int) -> Column:
 
 
 def corpus_counts(docs: DataFrame, ranks_file: str, languages: int = 4) -> DataFrame:
-    """``kind, key, n, ids``: counts of words and of pairs of ids, and one window of each text.
+    """``kind, key, n, ids``: counts of words and of pairs of ids, and all ids of each text.
 
     A pair's key is ``(language * IDS + first) * IDS + second``.
 
@@ -77,7 +77,6 @@ def corpus_counts(docs: DataFrame, ranks_file: str, languages: int = 4) -> DataF
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, tuple[list, list]] = {"word": ([], []), "pair": ([], [])}
-        windows: list[bytes] = []
 
         def add(kind: str, values: np.ndarray) -> None:
             keys, n = found[kind]
@@ -93,9 +92,11 @@ def corpus_counts(docs: DataFrame, ranks_file: str, languages: int = 4) -> DataF
                 before, after = neighbours(ids)
                 group = np.repeat(batch.column(1).to_numpy()[begin:end].astype(np.int64), [len(x) for x in ids])
                 add("pair", (group * IDS + before) * IDS + after)
-                for x in ids:
-                    first = (int(x[len(x) // 2]) * 7919 + len(x)) % max(1, len(x) - CONTEXT)
-                    windows.append(x[first : first + CONTEXT].astype("<u2").tobytes())
+                size, texts = len(ids), pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(["text"] * size), pa.nulls(size, pa.int64()), pa.nulls(size, pa.int64()), texts],
+                    ["kind", "key", "n", "ids"],
+                )
         for kind, (keys, n) in found.items():
             if keys:
                 keys, n = tally(keys, n)
@@ -106,11 +107,6 @@ def corpus_counts(docs: DataFrame, ranks_file: str, languages: int = 4) -> DataF
                         [pa.array([kind] * size), pa.array(keys[part]), pa.array(n[part]), pa.nulls(size, pa.binary())],
                         ["kind", "key", "n", "ids"],
                     )
-        size = len(windows)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(["window"] * size, pa.string()), pa.nulls(size, pa.int64()), pa.nulls(size, pa.int64()), pa.array(windows, pa.binary())],
-            ["kind", "key", "n", "ids"],
-        )
 
     grouped = docs.select("text", language_group(docs, languages).alias("group"))
     return grouped.mapInArrow(count, "kind string, key bigint, n bigint, ids binary")
@@ -265,8 +261,8 @@ CAUSAL = PLACES < STEP + np.arange(STEP)[:, None]
 BOUND = {"ask": 2.0, "tell": 2.0, "near": 15.0, "gate": 15.0}
 
 
-def trained(shared: Broadcast, windows: DataFrame, rounds: int = 2) -> dict[str, np.ndarray]:
-    """The weights of a broadcast model after training on all windows.
+def trained(shared: Broadcast, learned: DataFrame, rounds: int = 2) -> dict[str, np.ndarray]:
+    """The weights of a broadcast model after training on the ``ids`` of whole texts.
 
     Each partition trains on its own, then all take the mean of their weights, by turns.
     """
@@ -278,15 +274,20 @@ def trained(shared: Broadcast, windows: DataFrame, rounds: int = 2) -> dict[str,
             own.weights = {k: v.copy() for k, v in weights.items()}
             for batch in batches:
                 texts = [np.frombuffer(x.as_buffer(), "<u2").astype(np.int32) for x in batch.column(0)]
-                own.train(texts)
-                n += len(texts)
+                ends = np.cumsum([len(x) for x in texts])
+                # Runs of about half a million ids bound the memory; no text is cut.
+                edges = [0, *np.flatnonzero(np.diff(ends // 500_000)) + 1, len(texts)]
+                for first, last in zip(edges, edges[1:]):
+                    if last > first:
+                        own.train(texts[first:last])
+                n += sum(map(len, texts))
             if n:
                 flat = np.concatenate([v.ravel() for v in own.weights.values()]).astype(float)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))], ["at", "value", "n"]
                 )
 
-        sums = windows.select("ids").mapInArrow(learn, "at bigint, value double, n bigint").groupBy("at")
+        sums = learned.select("ids").mapInArrow(learn, "at bigint, value double, n bigint").groupBy("at")
         mean = sums.agg((F.sum("value") / F.sum("n")).alias("value")).orderBy("at").toArrow()["value"].to_numpy()
         if len(mean):
             edges = np.cumsum([v.size for v in weights.values()])[:-1]
@@ -324,7 +325,7 @@ def language_scores(docs: DataFrame, training: Column, ranks_file: str, frequent
 
     pairs = stored(gathered.where("kind = 'pair'").groupBy("key").agg(F.sum("n").alias("n")))
     shared = spark.sparkContext.broadcast(Model(*model_counts(pairs, OWN)))
-    weights = trained(shared, gathered.where("kind = 'window'"))
+    weights = trained(shared, gathered.where("kind = 'text'"))
     frequent_words = spark.sparkContext.broadcast((keys, logs))
     kind = docs.schema["doc_id"].dataType.simpleString()
 

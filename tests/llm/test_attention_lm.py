@@ -15,6 +15,7 @@ from cellforge.llm.attention_lm import (
     IDS,
     STEP,
     Model,
+    corpus_counts,
     language_scores,
     model_counts,
     most_frequent,
@@ -81,6 +82,12 @@ def test_ids_count_in_full_beside_millions_of_pairs(spark):
     assert Model(pairs, counts, single, own=20).alone[40_000] == pytest.approx(5000 / 4_405_000, rel=1e-3)
 
 
+def test_training_sees_whole_texts(spark, odd_docs):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = corpus_counts(odd_docs, ranks).where("ids is not null or kind = 'pair'").collect()
+    assert sum(len(r.ids) // 2 for r in rows if r.ids is not None) == sum(r.n for r in rows if r.kind == "pair")
+
+
 def test_scores(spark, odd_docs, no_docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rnd = random.Random(8)
