@@ -9,6 +9,11 @@ Members of a bucket that are still in different classes are then compared with
 each other, block by block, so every pair that shares a bucket is either
 compared or joined through others.  A link stands when at least 80% of the words
 align.
+
+Which pairs share a bucket depends on their shingles: those with a similarity of
+0.5 or more nearly always do.  Edits scattered over a text leave fewer shingles
+whole, so 16 sketches find 95% of the pairs with a tenth of the words replaced,
+74% at 15% and 47% at 20%.
 """
 
 from __future__ import annotations
