@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from cellforge.llm import (
     attention_lm,
+    collocations,
+    hard_negatives,
     mixing,
     near_duplicates,
     packing,
     quality_classifier,
     quality_rules,
     secrets,
+    toxicity,
     url_templates,
     vector_links,
 )
@@ -133,3 +136,36 @@ def score_language(spark: SparkSession, tables_dir: str, ranks_file: str | None
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scores = attention_lm.language_scores(docs, ~held_out, ranks_file or default_ranks())
     return scores.withColumn("held_out", held_out)
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The firmest phrases of every language, with the counts behind their scores."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five hard negatives for each of the five positives of every hundredth embedding.
+
+    A seventh of the rows gets the next label first, so that labels and
+    neighbourhoods disagree as they do in practice.
+    """
+    vectors = table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = vectors.select("vec_id", label.alias("label"), hard_negatives.whole_parts(F.col("embedding")).alias("parts"))
+    found = hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+    return found.withColumn("rank", F.col("rank").cast("int"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is; a fifth of them is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = toxicity.toxicity_scores(
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), ~held_out
+    )
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        *toxicity.FEATURES,
+    )

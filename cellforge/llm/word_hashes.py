@@ -57,18 +57,27 @@ def slices(texts: pa.Array, most_bytes: int = 2_000_000) -> Iterator[tuple[int,
         first = last
 
 
-def hashed_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hash of every lower-cased word, and where each text's words start (one more at the end)."""
-    _POWERS.reach(len(data) + 1)
-    space = IS_SPACE[data]
+def word_spans(data: np.ndarray, starts: np.ndarray, space: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts begin and end; ``space`` marks the bytes that separate them."""
+    gap = space[data]
     before = np.ones(len(data), bool)
-    before[1:] = space[:-1]
+    before[1:] = gap[:-1]
     before[starts[:-1][starts[:-1] < len(data)]] = True
-    begin = np.flatnonzero(~space & before)
     after = np.ones(len(data), bool)
-    after[:-1] = space[1:]
+    after[:-1] = gap[1:]
     after[starts[1:][starts[1:] > 0] - 1] = True
-    end = np.flatnonzero(~space & after) + 1
+    return np.flatnonzero(~gap & before), np.flatnonzero(~gap & after) + 1
+
+
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The 64-bit hash of the lower-cased bytes of every span."""
+    _POWERS.reach(len(data) + 1)
     total = np.zeros(len(data) + 1, U)
-    np.cumsum(LOWER[data].astype(U) * _POWERS.up[: len(data)] , out=total[1:])
-    return mixed((total[end] - total[begin]) * _POWERS.down[begin]), np.searchsorted(begin, starts)
+    np.cumsum(LOWER[data].astype(U) * _POWERS.up[: len(data)], out=total[1:])
+    return mixed((total[end] - total[begin]) * _POWERS.down[begin])
+
+
+def hashed_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hash of every lower-cased word, and where each text's words start (one more at the end)."""
+    begin, end = word_spans(data, starts)
+    return span_hashes(data, begin, end), np.searchsorted(begin, starts)
