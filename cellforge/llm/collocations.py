@@ -1,7 +1,7 @@
 """Frequent phrases and how firmly their words belong together, by Toivonen's sampling.
 
-A sample of the documents proposes the frequent phrases.  A pass over all texts
-then counts these and their negative border: every phrase that the sample did not
+A sample of the documents proposes the frequent phrases; the words alone are counted
+in all texts at once.  A pass over all texts then counts these and their negative border: every phrase that the sample did not
 propose, although both of its parts one word shorter are proposed.  A frequent
 phrase of the border means that longer ones may have been missed.  It joins the
 proposed ones, and another pass counts what that opens, until a pass finds no
@@ -15,10 +15,11 @@ pass counts the phrases left by their words.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,6 @@ NO_LANGUAGE = "und"
 _BYTES = np.arange(256)
 ENDS_PIECE = np.isin(_BYTES, list(b".,;:!?\n\x0b\x0c\r"))
 SEPARATES = ENDS_PIECE | np.isin(_BYTES, list(b" \t"))
-SLICE_BYTES = 4_000_000
 SEGMENT_BITS = 1 << 20
 MOST_BITS = 1 << 30  # the bitmap of proposed phrases takes at most 128 MB
 
@@ -69,7 +69,7 @@ def bitmap_of(hashes: DataFrame) -> Bitmap:
 class Phrases:
     """The words of a run of texts and the hashes of all phrases in them."""
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, langs: list[str]):
+    def __init__(self, data: np.ndarray, starts: np.ndarray, langs: list[str], sampled: np.ndarray | None = None):
         self.data = data
         self.begin, self.end = word_spans(data, starts, SEPARATES)
         text = np.searchsorted(starts[1:], self.begin, "right")
@@ -77,7 +77,7 @@ class Phrases:
         self.piece = np.concatenate([[0], np.cumsum(ENDS_PIECE[data])])[self.begin] + text
         salts = {x: U(int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest())) for x in set(langs)}
         salt = np.array([salts[x] for x in langs], U)
-        self.lang = np.array(langs, object)[text]
+        self.lang, self.sampled = np.array(langs, object)[text], None if sampled is None else sampled[text]
         word = mixed(span_hashes(data, self.begin, self.end) ^ salt[text])
         self.hashes = [word]
         for n in range(2, LONGEST + 1):
@@ -90,9 +90,9 @@ class Phrases:
         return self.piece[:last] == self.piece[n - 1 : n - 1 + last]
 
     def open(self, n: int, proposed: Bitmap) -> np.ndarray:
-        """Which runs of ``n`` words are proposed or on the border: all words, else those with proposed parts."""
+        """Which runs of ``n`` words, two at least, are proposed or on the border: those with proposed parts."""
         if n == 1:
-            return np.ones(len(self.hashes[0]), bool)
+            return np.zeros(len(self.hashes[0]), bool)
         parts = proposed.has(self.hashes[n - 2])
         return self.whole(n) & parts[:-1] & parts[1:]
 
@@ -113,50 +113,59 @@ class Phrases:
 def read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
     for batch in batches:
         langs = batch.column(0).to_pylist()
-        for first, last, data, starts in slices(batch.column(1), SLICE_BYTES):
+        sampled = batch.column(2).to_numpy(zero_copy_only=False) if batch.num_columns > 2 else None
+        for first, last, data, starts in slices(batch.column(1)):
             if len(data):
-                yield Phrases(data, starts, langs[first:last])
+                yield Phrases(data, starts, langs[first:last], None if sampled is None else sampled[first:last])
 
 
-def hash_counts(texts: DataFrame, proposed: Bitmap | None, before: Bitmap | None = None) -> DataFrame:
-    """``hash, n`` of all phrases, or of those open under ``proposed`` and not yet under ``before``."""
-    send = texts.sparkSession.sparkContext.broadcast((proposed, before))
+def hash_counts(texts: DataFrame, choose: Callable[[Phrases, int], np.ndarray]) -> DataFrame:
+    """``hash, length, n`` of the phrases at the places that ``choose`` gives for each length."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, earlier = send.value
         for phrases in read_phrases(batches):
             for n in range(1, LONGEST + 1):
-                chosen = phrases.whole(n) if now is None else phrases.open(n, now)
-                if earlier is not None:
-                    chosen &= ~phrases.open(n, earlier)
-                found, counts = np.unique(phrases.hashes[n - 1][chosen], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "n"])
+                found, counts = np.unique(phrases.hashes[n - 1][choose(phrases, n)], return_counts=True)
+                columns = [found.view(np.int64), np.full(len(found), n, np.int8), counts]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["hash", "length", "n"])
 
     # Most phrases are rare, so they are dealt out as they come; a partial sum would shrink little.
-    parts = texts.select("lang", "text").mapInArrow(count, "hash bigint, n bigint").repartition("hash")
-    return parts.groupBy("hash").agg(F.sum("n").alias("n"))
+    parts = texts.select("lang", "text", "sampled").mapInArrow(count, "hash bigint, length tinyint, n bigint")
+    return parts.repartition("hash").groupBy("hash", "length").agg(F.sum("n").alias("n"))
 
 
 def frequent_hashes(texts: DataFrame, least: int, share: float) -> DataFrame:
     """``hash`` of every phrase that occurs ``least`` times or more, and of hardly any other."""
-    sample = texts.where(F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    send = texts.sparkSession.sparkContext.broadcast
+    sampled = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
+    texts = texts.withColumn("sampled", F.coalesce(sampled, F.lit(False)))
     hopeful = max(1, int(least * share * 0.6))
-    proposed = stored(hash_counts(sample, None).where(F.col("n") >= hopeful).select("hash"))
-    known = bitmap_of(proposed)
-    found = stored(hash_counts(texts, known).where(F.col("n") >= least).select("hash"))
+    # Single words are counted over all texts at once, longer phrases in the sample.
+    first = hash_counts(texts, lambda phrases, n: phrases.whole(n) & ((n == 1) | phrases.sampled[: len(phrases.hashes[n - 1])]))
+    proposed = stored(first.where(F.col("n") >= F.when(F.col("length") == 1, least).otherwise(hopeful)).drop("n"))
+    words = proposed.where("length = 1")
+
+    known = send(bitmap_of(proposed))
+    counted = hash_counts(texts, lambda phrases, n: phrases.open(n, known.value))
+    found = stored(words.union(counted.where(F.col("n") >= least).drop("n")))
     fresh = found
     while True:
-        missed = stored(fresh.join(proposed, "hash", "left_anti"))
+        # The longest phrases open no others.
+        missed = stored(fresh.where(F.col("length") < LONGEST).join(proposed, "hash", "left_anti"))
         if missed.isEmpty():
             return found
         proposed = stored(proposed.union(missed))
-        wider = bitmap_of(proposed)
-        # A new bitmap may open fewer phrases than the last by chance; those are counted already.
-        fresh = stored(hash_counts(texts, wider, known).where(F.col("n") >= least).select("hash"))
-        fresh = fresh.join(found, "hash", "left_anti")
+        wider = send(bitmap_of(proposed))
+        counted = hash_counts(texts, opened_by(wider, known))
+        fresh = stored(counted.where(F.col("n") >= least).drop("n").join(found, "hash", "left_anti"))
         found, known = stored(found.union(fresh)), wider
 
 
+def opened_by(wider: Broadcast, known: Broadcast) -> Callable[[Phrases, int], np.ndarray]:
+    """Choose what is open now but was not before, and so has not been counted."""
+    return lambda phrases, n: phrases.open(n, wider.value) & ~phrases.open(n, known.value)
+
+
 def phrase_counts(texts: DataFrame, least: int, share: float) -> DataFrame:
     """``lang, phrase, n`` of the phrases that occur ``least`` times; null phrase: all words of the language."""
     send = texts.sparkSession.sparkContext.broadcast(bitmap_of(frequent_hashes(texts, least, share)))
@@ -170,7 +179,7 @@ def phrase_counts(texts: DataFrame, least: int, share: float) -> DataFrame:
             for n in range(1, LONGEST + 1):
                 at = np.flatnonzero(phrases.whole(n) & send.value.has(phrases.hashes[n - 1]))
                 _, first, counts = np.unique(phrases.hashes[n - 1][at], return_index=True, return_counts=True)
-                for some in np.array_split(np.arange(len(first)), len(first) // 200_000 + 1):
+                for some in np.array_split(np.arange(len(first)), len(first) // 50_000 + 1):
                     chosen = at[first[some]]
                     columns = [pa.array(phrases.lang[chosen], pa.string()), phrases.spelled(chosen, n), pa.array(counts[some])]
                     yield pa.RecordBatch.from_arrays(columns, names)
