@@ -230,10 +230,23 @@ def bucket_leaders(keys: DataFrame) -> DataFrame:
 
 
 def bucket_pairs(keys: DataFrame, leaders: DataFrame) -> DataFrame:
-    """``a, b``: each text of a bucket with the bucket's two leaders."""
+    """``a, b``: the two leaders ``a`` of every bucket with each text ``b`` in it."""
     each = leaders.select("_key", F.explode(F.array("x", "y")).alias("a"))
     met = keys.join(each, F.col("key") == F.col("_key")).where("a <> id")
-    return met.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+    return met.select("a", F.col("id").alias("b")).distinct()
+
+
+def fewest_links(links: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect the same texts: one for each ``b``, and those between the leaders ``a``.
+
+    A text may link to the leaders of all its buckets.  It keeps its smallest
+    leader, which takes over the links to the others; most texts of a group have
+    the same ones, so the table grows with the texts alone.
+    """
+    met = stored(links.groupBy("b").agg(F.sort_array(F.collect_set("a")).alias("_all")))
+    first = F.col("_all")[0]
+    between = met.where(F.size("_all") > 1).select("_all").distinct().select(first.alias("a"), F.explode("_all").alias("b"))
+    return met.select(first.alias("a"), "b").union(between.where("a <> b").distinct())
 
 
 def open_members(keys: DataFrame, leaders: DataFrame, roots: DataFrame) -> DataFrame:
@@ -349,7 +362,7 @@ def duplicate_classes(docs: DataFrame, least: float = 0.8, sketches: int = 16) -
     words = stored(with_words(docs.join(broadcast_bounded(wanted), "doc_id", "left_semi")))
     left = words.select(F.col("id").alias("a"), F.col("words").alias("left"))
     right = words.select(F.col("id").alias("b"), F.col("words").alias("right"))
-    roots = connected(verified(pairs.join(left, "a").join(right, "b"), least))
+    roots = connected(fewest_links(verified(pairs.join(left, "a").join(right, "b"), least)))
     members = open_members(keys, leaders, roots).join(words, "id").join(texts.select("id", "keys"), "id")
     more = stored(block_links(members, least))
     if not more.isEmpty():
