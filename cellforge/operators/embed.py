@@ -1,17 +1,15 @@
 """Principal components of the variable-gene residuals, per analysis unit.
 
 The residual matrix of a unit is cells x variable genes (at most a few
-thousand genes).  Its Gram matrix ``R'R`` is gene x gene, whatever the number
-of cells, so it is built distributively:
-
-1. each cell's residuals are packed into one ``array<double>`` in gene-rank order;
-2. cells are split into chunks (about ``cells_per_chunk`` each) and every chunk
-   contributes a partial ``X'X`` computed with NumPy inside an Arrow batch;
-3. partial rows are summed elementwise by Spark per ``(unit, gene row)``;
-4. one task per unit eigendecomposes its gene x gene matrix -- a gene-sized
-   model, never cells;
-5. cell scores are dot products with the loadings, evaluated JVM-side with
-   higher-order functions after a size-checked broadcast of the loadings.
+thousand genes).  A unit of up to ``SMALL_UNIT`` cells is decomposed as it is, in
+one task.  For larger ones the gene x gene matrix ``R'R`` is built distributively:
+
+1. cells are split into chunks and every chunk contributes a partial ``X'X``;
+2. partial rows are summed elementwise by Spark per ``(unit, gene row)``;
+3. one task per unit eigendecomposes its gene x gene matrix -- a gene-sized
+   model, never cells.
+
+Scores are matrix products of chunks of cells with their unit's loadings.
 """
 
 from __future__ import annotations
@@ -22,20 +20,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellforge.functions.joins import broadcast_bounded, materialize
+from cellforge.operators.expression import per_chunk, with_chunks
 
 N_COMPONENTS = 50
 CELLS_PER_CHUNK = 20_000
+SMALL_UNIT = 2_000
 
 
-def pack_cells(residuals: DataFrame, value_col: str = "residual") -> DataFrame:
-    """One row per cell with its residuals as ``vec`` ordered by ``gene_pos``.
+def _signed(vectors: np.ndarray) -> np.ndarray:
+    """Rows with their largest-magnitude entry made positive."""
+    largest = vectors[np.arange(len(vectors)), np.abs(vectors).argmax(1)]
+    return vectors * np.where(largest < 0, -1.0, 1.0)[:, None]
 
-    Input columns: ``sample, barcode, gene_pos, <value_col>``.
-    """
-    packed = residuals.groupBy("sample", "barcode").agg(
-        F.sort_array(F.collect_list(F.struct("gene_pos", value_col))).alias("entries")
+
+def _direct(pdf: pd.DataFrame, max_components: int) -> pd.DataFrame:
+    x = np.vstack(pdf["vec"].to_numpy())
+    k = min(max_components, len(x) - 1, x.shape[1])
+    if k <= 0:
+        return pd.DataFrame({"sample": [], "k": [], "loading": [], "eigenvalue": []})
+    _, values, vectors = np.linalg.svd(x, full_matrices=False)
+    return pd.DataFrame(
+        {
+            "sample": pdf["sample"].iloc[0],
+            "k": np.arange(1, k + 1, dtype=np.int32),
+            "loading": list(_signed(vectors[:k])),
+            "eigenvalue": values[:k] ** 2 / (len(x) - 1),
+        }
     )
-    return packed.select("sample", "barcode", F.col("entries")[value_col].alias("vec"))
 
 
 def _partial_gram(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -60,38 +71,32 @@ def _eigen(pdf: pd.DataFrame, max_components: int) -> pd.DataFrame:
     cov = (gram + gram.T) / 2.0 / (n - 1)
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1][:k]
-    values = values[order]
-    vectors = vectors[:, order]
-    for j in range(k):
-        if vectors[np.argmax(np.abs(vectors[:, j])), j] < 0:
-            vectors[:, j] = -vectors[:, j]
     return pd.DataFrame(
         {
             "sample": pdf["sample"].iloc[0],
             "k": np.arange(1, k + 1, dtype=np.int32),
-            "loading": [vectors[:, j] for j in range(k)],
-            "eigenvalue": np.maximum(values, 0.0),
+            "loading": list(_signed(vectors[:, order].T)),
+            "eigenvalue": np.maximum(values[order], 0.0),
         }
     )
 
 
-def pca(
-    packed: DataFrame,
-    n_components: int = N_COMPONENTS,
-    cells_per_chunk: int = CELLS_PER_CHUNK,
-) -> tuple[DataFrame, DataFrame]:
-    """Fit and apply PCA per unit on centred vectors.
+def principal_components(
+    packed: DataFrame, n_components: int = N_COMPONENTS, cells_per_chunk: int = CELLS_PER_CHUNK
+) -> DataFrame:
+    """``sample, k, loading, eigenvalue`` of every unit's centred vectors (``sample, barcode, vec``).
 
-    ``packed`` has ``sample, barcode, vec``.  Returns ``(scores, components)``:
-    scores ``sample, barcode, k, score, sdev``; components ``sample, k,
-    loading, eigenvalue``.  Each component's sign makes its largest-magnitude
-    loading positive; ``sdev`` is the square root of the eigenvalue of
-    ``R'R / (N - 1)``.
+    Eigenvalues are those of ``R'R / (N - 1)``; each component's sign makes its
+    largest-magnitude loading positive.  ``packed`` is read more than once, so
+    pass a stored frame.
     """
-    packed = materialize(packed)
     sizes = packed.groupBy("sample").agg(F.count("*").alias("n_cells"))
     sizes = broadcast_bounded(sizes)
-    chunked = packed.join(sizes, "sample").withColumn(
+    schema = "sample string, k int, loading array<double>, eigenvalue double"
+    sized = packed.join(sizes, "sample")
+    small = sized.where(F.col("n_cells") <= SMALL_UNIT).groupBy("sample")
+    found = small.applyInPandas(lambda pdf: _direct(pdf, n_components), schema)
+    chunked = sized.where(F.col("n_cells") > SMALL_UNIT).withColumn(
         "chunk",
         F.pmod(
             F.xxhash64("barcode"),
@@ -114,36 +119,25 @@ def pca(
         )
         .join(sizes, "sample")
     )
-    components = materialize(
-        gram.groupBy("sample").applyInPandas(
-            lambda pdf: _eigen(pdf, n_components),
-            "sample string, k int, loading array<double>, eigenvalue double",
-        )
-    )
-    scores = project(packed, components)
-    return scores, components
+    large = gram.groupBy("sample").applyInPandas(lambda pdf: _eigen(pdf, n_components), schema)
+    return materialize(found.union(large))
 
 
-def project(packed: DataFrame, components: DataFrame) -> DataFrame:
-    """Scores ``vec . loading`` of every cell on every component of its unit."""
-    dot = F.aggregate(
-        F.zip_with("vec", "loading", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v
-    )
-    comps = broadcast_bounded(components, max_rows=200_000)
-    return packed.join(comps, "sample").select(
-        "sample",
-        "barcode",
-        "k",
-        dot.alias("score"),
-        F.sqrt("eigenvalue").alias("sdev"),
-    )
+def score_rows(packed: DataFrame, components: DataFrame) -> DataFrame:
+    """``sample, barcode, vec``: every cell's scores on all components of its unit."""
+    order = F.sort_array(F.collect_list(F.struct("k", "loading")))
+    models = components.groupBy("sample").agg(order.alias("c")).select("sample", F.col("c.loading").alias("loadings"))
 
+    def scores(rows: pd.DataFrame, model: pd.Series) -> pd.DataFrame:
+        values = np.vstack(rows["vec"].to_numpy()) @ np.vstack(model["loadings"]).T
+        return pd.DataFrame({"sample": rows["sample"], "barcode": rows["barcode"], "vec": list(values)})
 
-def score_vectors(scores: DataFrame, dims: int) -> DataFrame:
-    """One row per cell with its first ``dims`` scores as ``vec`` (for neighbour search)."""
-    return (
-        scores.filter(F.col("k") <= dims)
-        .groupBy("sample", "barcode")
-        .agg(F.sort_array(F.collect_list(F.struct("k", "score"))).alias("s"))
-        .select("sample", "barcode", F.col("s")["score"].alias("vec"))
-    )
+    return per_chunk(with_chunks(packed), models, scores, "sample string, barcode string, vec array<double>")
+
+
+def project(packed: DataFrame, components: DataFrame) -> DataFrame:
+    """Scores ``vec . loading`` of every cell on every component of its unit, one row each."""
+    scored = materialize(score_rows(packed, components))
+    long = scored.select("sample", "barcode", F.posexplode("vec").alias("at", "score"))
+    spread = components.select("sample", (F.col("k") - 1).alias("at"), "k", F.sqrt("eigenvalue").alias("sdev"))
+    return long.join(broadcast_bounded(spread), ["sample", "at"]).select("sample", "barcode", "k", "score", "sdev")

@@ -5,13 +5,15 @@
   is one co-grouped task that keeps only each query's best ``k`` candidates, and
   a final ranked window merges the per-block candidates.  Work is quadratic in
   a unit's cells (exact search is), but no task holds more than two blocks.
+* :func:`knn_approx` -- the same from an inverted index: cells lie in lists around
+  centres, and a query meets the members of the few lists nearest to it.
 * :func:`snn_graph` -- shared-neighbour weights ``s / (2k - s)`` from a join of
   the neighbour table with itself on the shared neighbour (a sparse product
   ``A A'``); skewed hub neighbours are split by adaptive skew-join handling.
-* :func:`louvain` -- modularity clustering: rounds of local moves until they gain
-  nothing, then communities become the nodes of a smaller graph and the next
-  level runs, until a level gains nothing.  Every round is written to a table in
-  the shared folder, so each plans against stored rows only.
+* :func:`louvain` -- modularity clustering, for each unit on its own.  A unit whose
+  graph is small enough is clustered in one task.  Larger ones move nodes in
+  rounds of Spark jobs until that gains nothing, then communities become the nodes
+  of a smaller graph, until one task can take it.
 """
 
 from __future__ import annotations
@@ -22,12 +24,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellforge.functions.joins import broadcast_bounded, materialize
-from cellforge.sources.store import new_store_path
+from cellforge.operators.expression import per_chunk, with_chunks
 
 K_NEIGHBOURS = 20
 BLOCK_SIZE = 2000
 RESOLUTION = 0.8
 SNN_PRUNE = 1.0 / 15.0
+LIST_SIZE = 500
+PROBES = 8
+# Links of a graph that one task clusters on its own.
+LOCAL_LINKS = 2_000_000
 
 
 def _block_topk(k: int):
@@ -89,6 +95,11 @@ def knn(vectors: DataFrame, k: int = K_NEIGHBOURS, block_size: int = BLOCK_SIZE)
         F.col("block").alias("rb"),
         F.explode(others).alias("qb"),
     )
+    return _nearest(queries, refs, k)
+
+
+def _nearest(queries: DataFrame, refs: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` of all blocks ``rb`` of references that a block ``qb`` of queries meets."""
     candidates = (
         queries.groupBy("sample", "qb", "rb")
         .cogroup(refs.groupBy("ref_sample", "qb", "rb"))
@@ -107,12 +118,72 @@ def knn(vectors: DataFrame, k: int = K_NEIGHBOURS, block_size: int = BLOCK_SIZE)
     )
 
 
+def _centres(pdf: pd.DataFrame) -> pd.DataFrame:
+    """A few rounds of k-means on a unit's sampled cells; ``lists`` centres at most."""
+    rows = np.unique(np.vstack(pdf.sort_values("barcode")["vec"].to_numpy()), axis=0)
+    count = min(int(pdf["lists"].iloc[0]), len(rows))
+    centres = np.random.default_rng(0).permutation(rows)[:count]
+    for _ in range(5):
+        home = _distances(rows, centres).argmin(1)
+        size = np.bincount(home, minlength=count)
+        sums = np.stack([np.bincount(home, column, count) for column in rows.T], axis=1)
+        centres = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centres)
+    return pd.DataFrame({"sample": [pdf["sample"].iloc[0]], "centres": [list(centres)]})
+
+
+def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared, less the part that is the same for all centres."""
+    return (centres * centres).sum(1) - 2 * rows @ centres.T
+
+
+def knn_approx(
+    vectors: DataFrame, k: int = K_NEIGHBOURS, list_size: int = LIST_SIZE, probes: int = PROBES
+) -> DataFrame:
+    """Nearly the same as :func:`knn`, at a cost that grows with the cells times ``probes * list_size``.
+
+    Centres are fitted to a hashed sample of twenty cells for each list.  Every
+    cell lies in the list of its nearest centre and looks for neighbours in the
+    ``probes`` nearest lists.  Lists and queries of any size are dealt into blocks,
+    so cells that are all alike cost time but never fill a task.
+    """
+    cells = with_chunks(vectors, 2000).withColumn("lists", F.ceil(F.col("n_cells") / list_size))
+    cells = materialize(cells)
+    picked = cells.where(F.pmod(F.xxhash64(F.lit(5), "barcode"), "n_cells") < 20 * F.col("lists"))
+    models = materialize(picked.groupBy("sample").applyInPandas(_centres, "sample string, centres array<array<double>>"))
+
+    def place(rows: pd.DataFrame, model: pd.Series) -> pd.DataFrame:
+        order = _distances(np.vstack(rows["vec"].to_numpy()), np.vstack(model["centres"])).argsort(1)[:, :probes]
+        return pd.DataFrame({"sample": rows["sample"], "barcode": rows["barcode"], "vec": rows["vec"], "near": list(order)})
+
+    placed = materialize(per_chunk(cells, models, place, "sample string, barcode string, vec array<double>, near array<int>"))
+    home = placed.withColumn("list", F.col("near")[0])
+    sizes = home.groupBy("sample", "list").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("parts"))
+
+    def block(parts: str) -> Column:
+        return F.pmod(F.xxhash64("barcode"), F.col(parts))
+
+    name = F.concat_ws("-", "list", "part").alias("rb")
+    refs = home.join(broadcast_bounded(sizes), ["sample", "list"]).withColumn("part", block("parts"))
+    refs = refs.select(F.col("sample").alias("ref_sample"), F.col("barcode").alias("ref_barcode"), F.col("vec").alias("ref_vec"), name)
+    asked = placed.select("sample", "barcode", "vec", F.explode("near").alias("list"))
+    crowds = asked.groupBy("sample", "list").agg(F.ceil(F.count("*") / (4 * BLOCK_SIZE)).alias("crowds"))
+    met = sizes.join(crowds, ["sample", "list"])
+    queries = asked.join(broadcast_bounded(met), ["sample", "list"]).withColumn("qb", block("crowds").cast("string"))
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+    queries = queries.withColumn("part", each("parts"))
+    spread = met.withColumn("part", each("parts")).withColumn("qb", each("crowds"))
+    spread = spread.select(F.col("sample").alias("ref_sample"), name, F.col("qb").cast("string"))
+    return _nearest(queries.select("sample", "barcode", "vec", "qb", name), refs.join(spread, ["ref_sample", "rb"]), k)
+
+
 def snn_graph(neighbours: DataFrame, k: int = K_NEIGHBOURS, prune: float = SNN_PRUNE) -> DataFrame:
     """Shared-nearest-neighbour edges ``src, dst, weight = s / (2k - s)`` with weight >= prune.
 
     Both directions of every edge are emitted; ``s`` counts the neighbours two
-    cells share (a cell is its own neighbour).  Self edges are included, as in
-    the neighbour matrix product.
+    different cells share (a cell is its own neighbour).
     """
     lists = materialize(neighbours.select("sample", "barcode", "neighbor"))
     a = lists.select("sample", F.col("barcode").alias("src"), "neighbor")
@@ -149,13 +220,6 @@ def modularity(edges: DataFrame, labels: DataFrame, resolution: float = RESOLUTI
     return per.groupBy("sample").agg(F.sum(term).alias("modularity"))
 
 
-def _kept(df: DataFrame) -> DataFrame:
-    """``df`` written to a new table of the shared folder and read back."""
-    path = new_store_path(df.sparkSession, "louvain")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _with_totals(nodes: DataFrame) -> DataFrame:
     """Add ``tot``, the summed degree of each node's community."""
     tot = nodes.groupBy("sample", "community").agg(F.sum("degree").alias("tot"))
@@ -216,7 +280,7 @@ def _settle(edges: DataFrame, resolution: float, first_turn: int) -> tuple[DataF
     nodes = degrees.join(weights, "sample").withColumn("community", F.col("node"))
     best, most, turn, idle = None, float("-inf"), first_turn, 0
     while idle < 4:
-        step = _kept(_best_moves(edges, _with_totals(nodes), resolution, turn))
+        step = materialize(_best_moves(edges, _with_totals(nodes), resolution, turn))
         reached = step.agg(F.sum("q")).first()[0] or 0.0
         idle = 0 if reached > most + 1e-6 else idle + 1
         if best is None or reached > most:
@@ -252,6 +316,91 @@ def _absorb_singletons(edges: DataFrame, membership: DataFrame) -> DataFrame:
     )
 
 
+def local_communities(src: np.ndarray, dst: np.ndarray, weight: np.ndarray, resolution: float) -> np.ndarray:
+    """Louvain communities of a graph in memory: the community of nodes 0, 1, ...
+
+    Links come in both directions, at most one between two nodes each way.
+    """
+    found = np.arange(src.max() + 1 if len(src) else 0)
+    total = weight.sum()
+    while len(src):
+        order = np.argsort(src, kind="stable")
+        src, dst, weight = src[order], dst[order], weight[order]
+        n = int(max(src.max(), dst.max())) + 1
+        edges = np.searchsorted(src, np.arange(n + 1))
+        degree = np.bincount(src, weight, n)
+        group, tot, moved = np.arange(n), degree.copy(), True
+        while moved:
+            moved = False
+            for node in range(n):
+                a, b = edges[node], edges[node + 1]
+                other = dst[a:b] != node
+                near, at = np.unique(np.append(group[dst[a:b][other]], group[node]), return_inverse=True)
+                links = np.bincount(at, np.append(weight[a:b][other], 0.0))
+                own = group[node]
+                tot[own] -= degree[node]
+                gain = links - resolution * degree[node] * tot[near] / total
+                best = int(gain.argmax())
+                if gain[best] > gain[at[-1]] + 1e-12 * total:
+                    group[node], moved = near[best], True
+                tot[group[node]] += degree[node]
+        names, group = np.unique(group, return_inverse=True)
+        found = group[found]
+        if len(names) == n:
+            return found
+        pairs, at = np.unique(group[src] * len(names) + group[dst], return_inverse=True)
+        src, dst, weight = pairs // len(names), pairs % len(names), np.bincount(at, weight)
+    return found
+
+
+def _local(pdf: pd.DataFrame, resolution: float) -> pd.DataFrame:
+    names, at = np.unique(np.concatenate([pdf["src"], pdf["dst"]]).astype(str), return_inverse=True)
+    src, dst = np.split(at, 2)
+    order = np.lexsort((dst, src))  # the same links in any order give the same communities
+    group = local_communities(src[order], dst[order], pdf["weight"].to_numpy()[order], resolution)
+    first = names[np.unique(group, return_index=True)[1]][group]
+    return pd.DataFrame({"sample": pdf["sample"].iloc[0], "node": names, "community": first})
+
+
+def communities(edges: DataFrame, resolution: float) -> DataFrame:
+    """``sample, node, community`` of every unit's graph; a unit never depends on the others."""
+
+    def local(graph: DataFrame) -> DataFrame:
+        schema = "sample string, node string, community string"
+        return graph.groupBy("sample").applyInPandas(lambda pdf: _local(pdf, resolution), schema)
+
+    sizes = edges.groupBy("sample").count()
+    large = [r["sample"] for r in sizes.where(F.col("count") > LOCAL_LINKS).collect()]
+    found = local(edges.where(~F.col("sample").isin(large)) if large else edges)
+    for sample in large:
+        graph = edges.where(F.col("sample") == sample)
+        members = graph.select("sample", F.col("src").alias("node"), F.col("src").alias("community")).distinct()
+        links, turn = graph.count(), 0
+        while links > LOCAL_LINKS:
+            moved, _ = _settle(graph, resolution, turn)
+            graph, members = materialize(_contracted(graph, moved)), materialize(_renamed(members, moved))
+            before, links, turn = links, graph.count(), turn + 1000
+            if links == before:
+                break
+        if links <= LOCAL_LINKS:
+            members = _renamed(members, local(graph))
+        found = found.union(members)
+    return found
+
+
+def _renamed(members: DataFrame, moved: DataFrame) -> DataFrame:
+    steps = moved.select("sample", F.col("node").alias("community"), F.col("community").alias("_next"))
+    return members.join(steps, ["sample", "community"]).select("sample", "node", F.col("_next").alias("community"))
+
+
+def _contracted(graph: DataFrame, moved: DataFrame) -> DataFrame:
+    """The graph between communities, links within one kept as links to itself."""
+    a = moved.select("sample", F.col("node").alias("src"), F.col("community").alias("from"))
+    b = moved.select("sample", F.col("node").alias("dst"), F.col("community").alias("to"))
+    between = graph.join(a, ["sample", "src"]).join(b, ["sample", "dst"])
+    return between.groupBy("sample", F.col("from").alias("src"), F.col("to").alias("dst")).agg(F.sum("weight").alias("weight"))
+
+
 def louvain(
     edges: DataFrame, resolution: float = RESOLUTION, cells: DataFrame | None = None
 ) -> DataFrame:
@@ -259,30 +408,11 @@ def louvain(
 
     ``edges``: ``sample, src, dst, weight`` with both directions present.
     Cells of ``cells`` (``sample, barcode``) without an edge form clusters of their own.
-    Returns ``sample, barcode, cluster``.  Requires ``spark.checkpoint.dir``.
+    Returns ``sample, barcode, cluster``.
     """
-    base = graph = _kept(edges.select("sample", "src", "dst", "weight"))
-    membership = base.select("sample", F.col("src").alias("barcode"), F.col("src").alias("group")).distinct()
-    most, level = float("-inf"), 0
-    while True:
-        moved, reached = _settle(graph, resolution, 1000 * level)
-        if reached <= most + 1e-6:
-            break
-        most, level = reached, level + 1
-        membership = _kept(
-            membership.join(moved.withColumnRenamed("node", "group"), ["sample", "group"]).select(
-                "sample", "barcode", F.col("community").alias("group")
-            )
-        )
-        a = moved.select("sample", F.col("node").alias("src"), F.col("community").alias("from"))
-        b = moved.select("sample", F.col("node").alias("dst"), F.col("community").alias("to"))
-        graph = _kept(
-            graph.join(a, ["sample", "src"])
-            .join(b, ["sample", "dst"])
-            .groupBy("sample", F.col("from").alias("src"), F.col("to").alias("dst"))
-            .agg(F.sum("weight").alias("weight"))
-        )
-    membership = _absorb_singletons(base, membership)
+    base = materialize(edges.select("sample", "src", "dst", "weight"))
+    found = communities(base, resolution).select("sample", F.col("node").alias("barcode"), F.col("community").alias("group"))
+    membership = _absorb_singletons(base, materialize(found))
     if cells is not None:
         alone = cells.join(membership, ["sample", "barcode"], "left_anti")
         membership = membership.union(alone.select("sample", "barcode", F.col("barcode").alias("group")))

@@ -259,11 +259,3 @@ def corrected_counts(
             F.log1p("corrected").alias("log_corrected"),
         )
     )
-
-
-def centre(residuals: DataFrame, value_col: str = "zc") -> DataFrame:
-    """Subtract each gene's mean over the unit's cells (a per-gene aggregate, broadcast back)."""
-    means = residuals.groupBy("sample", "feature_idx").agg(F.avg(value_col).alias("gene_mean"))
-    return residuals.join(broadcast_bounded(means), ["sample", "feature_idx"]).withColumn(
-        "residual", F.col(value_col) - F.col("gene_mean")
-    )

@@ -18,8 +18,10 @@ from cellforge.operators import (
     doublets,
     droplets,
     embed,
+    expression,
     graph,
     hashtags,
+    layout,
     markers,
     normalize,
     qc,
@@ -355,7 +357,8 @@ def pearson_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def variable_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 3,000 most variable genes per sample by residual variance."""
     t = Tables(spark, tables_dir)
-    return normalize.variable_features(t.droplets, t.features)
+    stats = expression.residual_statistics(expression.expression(t.droplets, t.features))
+    return normalize.top_variable(stats)
 
 
 def regress_out(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,15 +373,18 @@ def corrected_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.corrected_counts(t.droplets, t.features)
 
 
-def _pca_scores(t: Tables) -> DataFrame:
-    centred = normalize.centre(normalize.variable_residuals(t.droplets, t.features))
-    scores, _ = embed.pca(embed.pack_cells(centred))
-    return scores
+def _embedding(t: Tables, dims: int) -> DataFrame:
+    """``sample, barcode, vec``: every cell's scores on the first ``dims`` components."""
+    vectors = expression.residual_vectors(expression.expression(t.droplets, t.features))
+    scores = embed.score_rows(vectors, embed.principal_components(vectors, dims))
+    return materialize(scores)
 
 
 def pca(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell scores and component standard deviations of the first 50 components per sample."""
-    return _pca_scores(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    vectors = expression.residual_vectors(expression.expression(t.droplets, t.features))
+    return embed.project(vectors, embed.principal_components(vectors))
 
 
 # ---------------------------------------------------------------- ambient RNA and hashtags
@@ -450,19 +456,27 @@ def demultiplex_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 GRAPH_DIMS = 30
 
 
-def _neighbours(t: Tables, dims: int = GRAPH_DIMS) -> DataFrame:
-    vectors = embed.score_vectors(_pca_scores(t), dims)
-    return graph.knn(vectors)
+def _with_lone_cells(t: Tables, near: DataFrame) -> DataFrame:
+    """Add the cells of samples too small for an embedding, each as its own only neighbour."""
+    alone = matrices.called_cells(t.droplets).join(near.select("sample").distinct(), "sample", "left_anti")
+    return near.union(alone.select("sample", "barcode", "barcode", F.lit(1), F.lit(0.0)))
 
 
 def knn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest cells of every cell on the first 30 principal components."""
-    return _neighbours(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return _with_lone_cells(t, materialize(graph.knn(_embedding(t, GRAPH_DIMS))))
+
+
+def knn_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearly the 20 nearest cells of every cell, by a search that skips most of the others."""
+    t = Tables(spark, tables_dir)
+    return _with_lone_cells(t, materialize(graph.knn_approx(_embedding(t, GRAPH_DIMS))))
 
 
 def snn_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared-nearest-neighbour graph of every sample, between different cells."""
-    return graph.snn_graph(_neighbours(Tables(spark, tables_dir)))
+    return graph.snn_graph(graph.knn(_embedding(Tables(spark, tables_dir), GRAPH_DIMS)))
 
 
 def find_clusters(spark: SparkSession, tables_dir: str, dims: int = GRAPH_DIMS) -> DataFrame:
@@ -471,12 +485,21 @@ def find_clusters(spark: SparkSession, tables_dir: str, dims: int = GRAPH_DIMS)
     ``cluster`` is null for the cells of samples too small to have variable genes.
     """
     t = Tables(spark, tables_dir)
-    near = materialize(_neighbours(t, dims))
-    labels = graph.louvain(graph.snn_graph(near), cells=near.select("sample", "barcode").distinct())
+    vectors = _embedding(t, dims)
+    labels = graph.louvain(graph.snn_graph(graph.knn(vectors)), cells=vectors.select("sample", "barcode"))
     cells = matrices.called_cells(t.droplets).join(labels, ["sample", "barcode"], "left")
     return _written(cells, new_store_path(spark, "clusters"))
 
 
+def _layout(vectors: DataFrame) -> DataFrame:
+    return layout.umap(graph.knn(layout.unit_length(vectors), layout.NEIGHBOURS + 1), vectors)
+
+
+def umap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell's place on a two-dimensional map that keeps similar cells together."""
+    return _layout(_embedding(Tables(spark, tables_dir), GRAPH_DIMS))
+
+
 def cluster_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each gene sets each cluster apart from the sample's other cells."""
     t = Tables(spark, tables_dir)
