@@ -59,15 +59,15 @@ class Expression:
 
 
 def dense(rows: pd.DataFrame, idx: np.ndarray) -> np.ndarray:
-    """``[cell, gene]`` counts of the genes at the matrix rows ``idx`` (ascending)."""
-    x = np.zeros((len(rows), len(idx)))
+    """``[cell, gene]`` counts of the genes at the matrix rows ``idx`` (ascending); repeated rows add up."""
+    shape = len(rows), len(idx)
     size = rows["indices"].map(len).to_numpy()
-    if size.sum():
-        at, value = np.concatenate(rows["indices"].to_list()), np.concatenate(rows["data"].to_list())
-        cell, place = np.repeat(np.arange(len(rows)), size), np.minimum(np.searchsorted(idx, at), len(idx) - 1)
-        hit = idx[place] == at
-        x[cell[hit], place[hit]] = value[hit]
-    return x
+    if not size.sum():
+        return np.zeros(shape)
+    at, value = np.concatenate(rows["indices"].to_list()), np.concatenate(rows["data"].to_list())
+    cell, place = np.repeat(np.arange(len(rows)), size), np.minimum(np.searchsorted(idx, at), len(idx) - 1)
+    hit = idx[place] == at
+    return np.bincount(cell[hit] * len(idx) + place[hit], value[hit], shape[0] * shape[1]).reshape(shape)
 
 
 def residuals(rows: pd.DataFrame, model: pd.Series, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge import config as cfg
-from cellforge.functions.joins import materialize
+from cellforge.functions.joins import broadcast_bounded, materialize
 from cellforge.operators import (
     ambient,
     contamination,
@@ -559,6 +559,50 @@ def pair_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def doublet_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How near every cell lies to simulated doublets of its sample, and how large it is."""
+    t = Tables(spark, tables_dir)
+    return doublets.doublet_features(expression.expression(t.droplets, t.features))
+
+
+def _doublet_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return doublets.score_doublets(doublet_features(spark, tables_dir))
+
+
+def score_doublets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every called cell looks like two cells in one droplet, from 0 to 1."""
+    return _doublet_scores(spark, tables_dir).where("not simulated").drop("simulated")
+
+
+def _doublet_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of every called cell; those of samples too small to judge are singlets."""
+    called = doublets.call_doublets(_doublet_scores(spark, tables_dir))
+    cells = matrices.called_cells(Tables(spark, tables_dir).droplets).join(called, ["sample", "barcode"], "left")
+    return cells.fillna("singlet", ["class"])
+
+
+def call_doublets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every called cell as singlet or doublet, by the cutoff that suits its sample best."""
+    return _doublet_calls(spark, tables_dir)
+
+
+def remove_doublets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored values of all assays (genes, hashtags, antigens) of the cells called singlet."""
+    t = Tables(spark, tables_dir)
+    singlets = _doublet_calls(spark, tables_dir).where("class = 'singlet'").select("sample", "barcode")
+    kept = matrices.distinct_droplets(t.droplets, matrices.FILTERED).join(singlets, ["sample", "barcode"], "left_semi")
+    listed = matrices.matrix_feature_list(t.features, matrices.FILTERED, None)
+    return matrices.explode_counts(kept).join(broadcast_bounded(listed), ["sample", "feature_idx"]).select(
+        "sample", "barcode", "modality", "feature_idx", "feature", "value"
+    )
+
+
+def doublet_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cells called singlet, with their scores; the classes of all cells are written by sample."""
+    classes = _written(_doublet_calls(spark, tables_dir), new_store_path(spark, "doublet-classes"))
+    return classes.where("class = 'singlet'").drop("class")
+
+
 def _module_scores(t: Tables) -> DataFrame:
     expression = normalize.corrected_counts(t.droplets, t.features).select(
         "sample", "barcode", "feature_idx", F.col("log_corrected").alias("expr")
