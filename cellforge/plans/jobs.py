@@ -19,6 +19,7 @@ from cellforge.operators import (
     droplets,
     embed,
     expression,
+    gene_models,
     graph,
     hashtags,
     layout,
@@ -348,6 +349,12 @@ def sequencing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- normalisation
 
 
+def fit_gene_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The negative binomial model of every gene seen in five cells or more, by sample."""
+    t = Tables(spark, tables_dir)
+    return gene_models.fit_gene_models(expression.expression(t.droplets, t.features))
+
+
 def pearson_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clipped, centred Pearson residuals of every modelled gene in every called cell."""
     t = Tables(spark, tables_dir)
