@@ -34,6 +34,7 @@ from cellforge.operators import (
 from cellforge.sources import fastq, matrices, store
 from cellforge.sources.store import new_store_path
 from cellforge.sources.tables import Tables
+from cellforge.streaming import umi_counts
 
 # Title of the stored configuration that the QC jobs follow by default.
 STUDY_RUN = "Study run"
@@ -289,6 +290,18 @@ def _read_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]
     return t.fastq, t.alignments, t.annotation, t.allow_list
 
 
+def stream_umi_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw count matrix from FASTQ records and alignments read as streams.
+
+    The stream is stopped and started again from its checkpoint, which must not
+    count anything twice.
+    """
+    t, out = Tables(spark, tables_dir), new_store_path(spark, "streamed-counts")
+    for _ in range(2):
+        umi_counts.follow(t.stream("fastq_records"), t.stream("read_alignments"), t.annotation, t.allow_list, out)
+    return umi_counts.current_counts(spark, out)
+
+
 def call_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell barcodes called from molecule totals; their counts are written by sample."""
     raw = count_umis(spark, tables_dir)

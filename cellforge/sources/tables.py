@@ -96,6 +96,13 @@ class Tables:
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream of its files, one at a time, new ones included as they come."""
+        schema = self._read(name).schema
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+        # A pattern, since a plain path would have to be a folder.
+        return reader.parquet(f"{self.tables_dir.rstrip('/')}/{name}.parque[t]")
+
     @cached_property
     def manifest(self) -> DataFrame:
         return self._read("sample_manifest")
