@@ -194,3 +194,51 @@ def residual_vectors(data: Expression, n_top: int = N_VARIABLE, regress_mito: bo
         return pd.DataFrame({"sample": rows["sample"], "barcode": rows["barcode"], "vec": list(z)})
 
     return materialize(per_chunk(data.cells, models.drop("top"), vectors, "sample string, barcode string, vec array<double>"))
+
+
+def corrected_counts(data: Expression) -> DataFrame:
+    """Counts as if every cell had the sample's median depth, rounded half to even, zeros absent.
+
+    The unclipped residual is inverted at the median depth of all cells.  A cell
+    without gene counts has no corrected counts either.
+    Returns ``sample, barcode, feature_idx, corrected, log_corrected``.
+    """
+
+    def depth(rows: pd.DataFrame, model: pd.Series) -> pd.DataFrame:
+        return rows[["sample", "barcode"]].assign(depth=dense(rows, model["idx"]).sum(1))
+
+    depths = per_chunk(data.cells, data.models, depth, "sample string, barcode string, depth double")
+    models = materialize(data.models.join(depths.groupBy("sample").agg(F.percentile("depth", 0.5).alias("median")), "sample"))
+
+    def correct(rows: pd.DataFrame, model: pd.Series) -> pd.DataFrame:
+        rows = rows[dense(rows, model["idx"]).sum(1) > 0]
+        chosen = np.flatnonzero(model["p_g"] > 0)
+        mu = model["median"] * model["p_g"][chosen]
+        value = np.round(mu + residuals(rows, model, chosen)[0] * np.sqrt(mu + mu * mu / model["theta"][chosen]))
+        cell, gene = np.nonzero(value > 0)
+        kept = rows[["sample", "barcode"]].iloc[cell]
+        return kept.assign(feature_idx=model["idx"][chosen][gene], corrected=value[cell, gene], log_corrected=np.log1p(value[cell, gene]))
+
+    schema = "sample string, barcode string, feature_idx int, corrected double, log_corrected double"
+    return per_chunk(data.cells, models, correct, schema)
+
+
+def gene_residuals(data: Expression, genes: DataFrame, bound: float = 2.5) -> DataFrame:
+    """``sample, barcode, feature_idx, feature, residual`` of a few ``genes`` (names) in every cell.
+
+    Residuals are centred and then clipped to ``bound``.
+    """
+    stats = residual_statistics(data).join(broadcast_bounded(genes.select("feature").distinct()), "feature", "left_semi")
+    entries = F.sort_array(F.collect_list(F.struct("feature_idx", "feature", "mean")))
+    chosen = stats.groupBy("sample").agg(entries.alias("e"))
+    models = data.models.join(chosen, "sample").select("*", *(F.col(f"e.{c}").alias(f"own_{c}") for c in ("feature_idx", "feature", "mean")))
+
+    def values(rows: pd.DataFrame, model: pd.Series) -> pd.DataFrame:
+        z, _ = residuals(rows, model, np.searchsorted(model["idx"], model["own_feature_idx"]))
+        limit = np.sqrt(rows["n_cells"].iloc[0] / 30)
+        z = np.clip(np.clip(z, -limit, limit) - model["own_mean"], -bound, bound)
+        kept = rows[["sample", "barcode"]].iloc[np.repeat(np.arange(len(rows)), z.shape[1])]
+        return kept.assign(feature_idx=np.tile(model["own_feature_idx"], len(rows)), feature=np.tile(model["own_feature"], len(rows)), residual=z.ravel())
+
+    schema = "sample string, barcode string, feature_idx int, feature string, residual double"
+    return per_chunk(data.cells, models.drop("e"), values, schema)

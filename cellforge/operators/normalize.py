@@ -151,22 +151,6 @@ def residual_variance(grid: DataFrame) -> DataFrame:
     )
 
 
-def variable_features(
-    droplets: DataFrame,
-    features: DataFrame,
-    n_top: int = N_VARIABLE,
-    theta: float = THETA,
-    min_cells: int = MIN_CELLS,
-) -> DataFrame:
-    """The ``n_top`` genes per sample with the largest clipped residual variance.
-
-    Ranked by variance descending, ties by name then index; the ranked window
-    is limited to ``n_top`` rows, which Spark applies before its shuffle.
-    """
-    counts, cells, model = _inputs(droplets, features, min_cells)
-    return top_variable(residual_variance(residual_grid(counts, cells, model, theta)), n_top)
-
-
 def top_variable(variances: DataFrame, n_top: int = N_VARIABLE) -> DataFrame:
     # Rounded so that genes with identical count patterns tie exactly whatever the
     # order of floating-point summation; ties then go by name.
@@ -232,30 +216,3 @@ def regress_out(residuals: DataFrame, covariate: str = "pct_mt") -> DataFrame:
         "feature_idx",
         (F.col("zc") - (intercept + slope * F.col(covariate))).alias("regressed"),
     )
-
-
-def corrected_counts(
-    droplets: DataFrame, features: DataFrame, theta: float = THETA, min_cells: int = MIN_CELLS
-) -> DataFrame:
-    """Counts as if every cell had the sample's median depth (rounded half to even, >= 0).
-
-    The unclipped residual is inverted at ``mu0 = median depth * p_g``.
-    Only positive corrected counts are emitted, with ``ln(1 + corrected)``.
-    """
-    counts, cells, model = _inputs(droplets, features, min_cells)
-    median = cells.groupBy("sample").agg(F.percentile("n_c", 0.5).alias("m"))
-    grid = residual_grid(counts, cells, model, theta).join(broadcast_bounded(median), "sample")
-    mu0 = F.col("m") * F.col("p_g")
-    value = mu0 + F.col("z") * F.sqrt(mu0 + mu0 * mu0 / F.lit(theta))
-    corrected = F.greatest(F.bround(value, 0), F.lit(0.0))
-    return (
-        grid.withColumn("corrected", corrected)
-        .filter(F.col("corrected") > 0)
-        .select(
-            "sample",
-            "barcode",
-            "feature_idx",
-            "corrected",
-            F.log1p("corrected").alias("log_corrected"),
-        )
-    )

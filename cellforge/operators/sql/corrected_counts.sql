@@ -41,7 +41,7 @@ med AS (SELECT sample, quantile_cont(n_c, 0.5) AS m FROM cells GROUP BY sample),
 c AS (
     SELECT z.sample, z.barcode, z.feature_idx,
            greatest(round_even(med.m * z.p_g + z.z * sqrt(med.m * z.p_g + (med.m * z.p_g) * (med.m * z.p_g) / 100), 0), 0) AS corrected
-    FROM z JOIN med USING (sample)
+    FROM z JOIN med USING (sample) WHERE z.n_c > 0
 )
 SELECT sample, barcode, feature_idx, corrected, ln(1 + corrected) AS log_corrected
 FROM c WHERE corrected > 0

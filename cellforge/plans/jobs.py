@@ -390,7 +390,7 @@ def regress_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corrected_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts corrected to the sample's median depth."""
     t = Tables(spark, tables_dir)
-    return normalize.corrected_counts(t.droplets, t.features)
+    return expression.corrected_counts(expression.expression(t.droplets, t.features))
 
 
 def _embedding(t: Tables, dims: int) -> DataFrame:
@@ -623,26 +623,16 @@ def doublet_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classes.where("class = 'singlet'").drop("class")
 
 
-def _module_scores(t: Tables) -> DataFrame:
-    expression = normalize.corrected_counts(t.droplets, t.features).select(
-        "sample", "barcode", "feature_idx", F.col("log_corrected").alias("expr")
-    )
-    cells = matrices.called_cells(t.droplets)
-    genes = matrices.matrix_feature_list(t.features, matrices.FILTERED).select(
-        "sample", "feature_idx", "feature"
-    )
-    roles = scoring.control_genes(expression, cells, genes, t.gene_sets)
-    return scoring.module_scores(expression, cells, roles)
-
-
 def module_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cell, each gene set's mean expression minus that of binned control genes."""
-    return _module_scores(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return scoring.expression_scores(expression.expression(t.droplets, t.features), t.gene_sets)
 
 
 def cell_cycle_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """S and G2M scores and cell-cycle phase of every called cell."""
-    return scoring.cell_cycle_phase(_module_scores(Tables(spark, tables_dir)))
+    """S and G2M scores and cell-cycle phase of every called cell; null for cells without gene counts."""
+    scores = scoring.cell_cycle_phase(module_score(spark, tables_dir))
+    return matrices.called_cells(Tables(spark, tables_dir).droplets).join(scores, ["sample", "barcode"], "left")
 
 
 # ---------------------------------------------------------------- stored matrices
