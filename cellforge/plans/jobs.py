@@ -31,6 +31,8 @@ from cellforge.operators import (
     samples,
     scoring,
 )
+from cellforge.plans import analysis, results
+from cellforge.plans.stages import Stages
 from cellforge.sources import fastq, matrices, store
 from cellforge.sources.store import new_store_path
 from cellforge.sources.tables import Tables
@@ -720,34 +722,78 @@ def reads_to_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_reads_to_counts(spark, tables_dir, store.new_store_path(spark, "reads-to-counts"))
 
 
+# ---------------------------------------------------------------- whole analysis
+
+
+def _run(spark: SparkSession, tables_dir: str, config_title: str, folder: str | None = None) -> analysis.Run:
+    t = Tables(spark, tables_dir)
+    return analysis.Run(spark, t, cfg.load_run_config(t.params, config_title), folder or new_store_path(spark, "analysis"))
+
+
+def run_analysis(
+    spark: SparkSession, tables_dir: str, config_title: str = STUDY_RUN, folder: str | None = None
+) -> DataFrame:
+    """The configured analysis from matrices to clustered cells, with all its tables stored in ``folder``.
+
+    Returns the cells that pass every filter with cluster, place on the map and
+    phase.  Called again with the same folder, it goes on after the last stage
+    that was finished with the same settings and input files.
+    """
+    return _run(spark, tables_dir, config_title, folder).tables()["cells"]
+
+
+def resume_analysis(spark: SparkSession, tables_dir: str, config_title: str = STUDY_RUN) -> DataFrame:
+    """A run that stops after the doublets and is taken up again from its stored stages."""
+    folder = new_store_path(spark, "analysis")
+    _run(spark, tables_dir, config_title, folder).doublets.count()
+    return run_analysis(spark, tables_dir, config_title, folder)
+
+
 def write_analysis_results(
     spark: SparkSession, tables_dir: str, config_title: str = STUDY_RUN
 ) -> DataFrame:
-    """Save the QC and normalisation results of a run with its configuration; verify the round trip.
+    """Save every result table of a run with its configuration and versions; verify the round trip.
 
     Returns one row per saved table with the rows written and read back and
     whether the reloaded table holds exactly the same rows.
     """
-    from cellforge.plans import results
-
-    t = Tables(spark, tables_dir)
-    thresholds = _thresholds(t, config_title)
-    metrics = qc.annotate_qc(qc.cell_qc_metrics(t.droplets, t.features), thresholds)
-    saved = {
-        "cell_qc": metrics.select("sample", "barcode", "n_count", "n_feature", "pct_mt", "qc_pass"),
-        "gene_summary": qc.gene_summary(t.droplets, t.features),
-        "variable_features": normalize.variable_features(t.droplets, t.features),
-    }
-    saved = {name: df.checkpoint() for name, df in saved.items()}
-    chosen = cfg.parse_params(t.params).filter(
-        (F.col("analysis_title") == config_title) & F.col("valid")
-    )
-    params = t.params.join(chosen.select("config_id"), "config_id", "left_semi").select("params_json")
-    out = store.new_store_path(spark, "analysis-results")
+    params = Tables(spark, tables_dir).params
+    chosen = cfg.parse_params(params).filter((F.col("analysis_title") == config_title) & F.col("valid"))
+    params = params.join(chosen.select("config_id"), "config_id", "left_semi").select("params_json")
+    saved, out = _run(spark, tables_dir, config_title).tables(), new_store_path(spark, "analysis-results")
     results.write_results(spark, saved, out, params)
-    schemas = {
-        "cell_qc": "barcode string, n_count double, n_feature bigint, pct_mt double, qc_pass boolean, sample string",
-        "gene_summary": "feature_idx int, feature string, cells_expressing bigint, mean double, variance double, sample string",
-        "variable_features": "rank int, feature_idx int, feature string, residual_variance double, sample string",
-    }
-    return results.round_trip_report(saved, results.read_results(spark, out, schemas))
+    return results.round_trip_report(saved, results.read_results(spark, out, {name: df.schema for name, df in saved.items()}))
+
+
+def _units(spark: SparkSession, tables_dir: str) -> analysis.UnitAnalysis:
+    """The analysis of all called cells as delivered, each sample a unit."""
+    t, config = Tables(spark, tables_dir), cfg.RunConfig()
+    stage = Stages(spark, new_store_path(spark, "units"), repr(config), [t.droplets, t.features, t.gene_sets])
+    return analysis.UnitAnalysis(stage, t.droplets, t.features, t.gene_sets, config)
+
+
+def cluster_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster, place on the map and cell-cycle phase of every called cell, from fitted gene models."""
+    return _units(spark, tables_dir).cells
+
+
+def cluster_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many cells each cluster has and where it lies on the map."""
+    return _units(spark, tables_dir).cluster_map
+
+
+def feature_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the genes of the listed sets are expressed on the map, the highest values on top."""
+    return _units(spark, tables_dir).feature_overlay
+
+
+def heatmap_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Residuals of the listed sets' genes in all cells, ordered by cluster."""
+    return _units(spark, tables_dir).heatmap
+
+
+def export_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export counts, clusters and coordinates of each sample as CSV for a viewer; what was written, by sample."""
+    written = analysis.export_bundle(_units(spark, tables_dir), new_store_path(spark, "export"))
+    sizes = [table.groupBy("sample").count().select("sample", F.lit(name).alias("table"), F.col("count").alias("rows")) for name, table in written.items()]
+    return sizes[0].union(sizes[1]).union(sizes[2])

@@ -43,7 +43,7 @@ def _prepare(batch: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,7 +60,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def upsert_matrices(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Merge a batch of delivered columns into the store at ``path``."""
     incoming = _prepare(batch)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         touched = incoming.select("sample").distinct()
         stored = read_store(spark, path).join(F.broadcast(touched), "sample", "left_semi")
         kept = stored.join(incoming.select(*KEY), KEY, "left_anti").select(*incoming.columns)
