@@ -69,7 +69,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mixing.mix(docs, mixing.mixture_plan(docs, weight), weight)
     size = mixing.word_count(F.col("text"))
     return mixed.withColumn("size", size).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source"
     )
 
 
@@ -135,7 +135,7 @@ def score_language(spark: SparkSession, tables_dir: str, ranks_file: str | None
     docs = table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scores = attention_lm.language_scores(docs, ~held_out, ranks_file or default_ranks())
-    return scores.withColumn("held_out", held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *(c for c in scores.columns if c != "doc_id"))
 
 
 def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
