@@ -168,3 +168,23 @@ def test_store_upsert_is_idempotent(spark, tmp_path):
         ("t", "filtered", "b", 1, 5.0),
     ]
     assert store.read_store(spark, path).agg(F.count("*")).first()[0] == 3
+
+
+def test_large_graphs_shrink_in_rounds_to_the_same_clusters(spark, monkeypatch):
+    rows = []
+    for i in range(40):
+        for j in range(40):
+            if i != j and (i // 10 == j // 10 or (i % 10 == 0 and j % 10 == 0)):
+                rows.append(("s", f"c{i:02d}", f"c{j:02d}", 1.0 if i // 10 == j // 10 else 0.1))
+    edges = spark.createDataFrame(rows, "sample string, src string, dst string, weight double")
+
+    def groups() -> set:
+        found = {}
+        for r in graph.louvain(edges).collect():
+            found.setdefault(r.cluster, set()).add(r.barcode)
+        return {frozenset(g) for g in found.values()}
+
+    expected = {frozenset(f"c{10 * g + i:02d}" for i in range(10)) for g in range(4)}
+    assert groups() == expected
+    monkeypatch.setattr(graph, "LOCAL_LINKS", 100)
+    assert groups() == expected
