@@ -30,7 +30,7 @@ def test_spans_equal_those_of_expressions():
     parts = [
         "token", "secret", "password", "api_key", "APIKEY", "passwd", "secretoken", "AKIA", "ABCDEFGHIJ012",
         "abcdef0123456789", "ab12", " ", ":", "=", "'", '"', "é", "🙂", "\n", "x", "0",
-    ]
+    ]
     rnd = random.Random(7)
     find = scanner(RULES).spans
     for _ in range(5000):

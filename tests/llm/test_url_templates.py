@@ -8,7 +8,7 @@ from cellforge.llm.url_templates import host_of, longest_rule, path_of, url_verd
 
 URLS = [
     None, "", "no-scheme/path", "http://", "HTTP://WWW.Ärger.Example/A?x://y", "https://a.b#c/d", "x://h?q/z", "a://b://c/d\ne",
-]
+]
 
 
 def test_parts(spark):
