@@ -31,20 +31,21 @@ KEY_BITS = (1 << 62) - 1
 
 def arc_records(content: bytes) -> Iterator[dict]:
     """The records after the version block: their line's fields and ``block``, the bytes of the declared length."""
-    at, names = 0, FIELDS[b"1"]
+    at, names = 0, None
     while at < len(content):
         end = content.index(b"\n", at)
-        line = content[at:end].split(b" ")
-        if not line[0]:  # blank lines between records
+        if not content[at:end].strip():  # blank lines between records
             at = end + 1
             continue
+        line = content[at:end].split(b" ")
         size = int(line[-1])
         block = content[end + 1 : end + 1 + size]
         if len(block) < size:
             raise ValueError(f"record at byte {at} ends early")
-        if line[0].startswith(b"filedesc:"):
+        if names is None and line[0].startswith(b"filedesc:"):
             names = FIELDS[block[:1]]
         else:
+            names = names or FIELDS[b"1"]
             # An address with spaces leaves more parts than fields; all the first ones are its own.
             extra = len(line) - len(names) + 1
             yield dict(zip(names, [b" ".join(line[:extra]), *line[extra:]])) | {"block": block}
@@ -129,16 +130,24 @@ def warc_record(row: dict) -> bytes:
     return "\r\n".join(["WARC/1.1", *(f"{k}: {v}" for k, v in lines.items()), "", ""]).encode() + block
 
 
-def write_warcs(records: DataFrame, folder: str, most_records: int = 20_000) -> None:
-    """Write gzipped WARC files of at most ``most_records`` records into a new folder."""
+def write_warcs(records: DataFrame, folder: str, most_bytes: int = 64_000_000) -> None:
+    """Write gzipped WARC files into a new folder; each is full once it holds ``most_bytes`` before compression."""
 
-    @F.arrow_udf("binary")
-    def build(rows: pa.Array) -> pa.Array:
-        return pa.array((warc_record(r.as_py()) for r in rows), pa.binary())
-
-    # The text writer puts a cast binary value out byte for byte.
-    lines = records.select(build(F.struct("*")).cast("string").alias("value"))
-    lines.write.option("maxRecordsPerFile", most_records).text(folder, compression="gzip", lineSep="\r\n\r\n")
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            for row in range(len(batch)):
+                parts.append(warc_record({name: batch.column(name)[row].as_py() for name in batch.schema.names}))
+                size += len(parts[-1])
+                if size >= most_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"\r\n\r\n".join(parts)], pa.binary())], ["file"])
+                    parts, size = [], 0
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array([b"\r\n\r\n".join(parts)], pa.binary())], ["file"])
+
+    # The text writer puts a cast binary value out byte for byte, here one value for each file.
+    files = records.mapInArrow(build, "file binary").select(F.col("file").cast("string").alias("value"))
+    files.write.option("maxRecordsPerFile", 1).text(folder, compression="gzip", lineSep="\r\n\r\n")
 
 
 def inflated(content: bytes) -> bytes:

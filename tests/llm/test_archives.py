@@ -28,6 +28,8 @@ PAGES = [
     (6, "http://e.example/", b""),
     (7, "http://f.example/", b"WARC/1.1\r\n\r\n\r\n\r\nWARC-Type: response " * 9),
     (8, "http://g.example/", bytes(range(256)) * 500),
+    (10, " starts with a space", b"odd"),
+    (11, "filedesc://not-the-first.record", b"odd"),
     (-2, "http://h.example/", "né 東".encode() * 40),
 ]
 
@@ -44,7 +46,8 @@ def test_record_lines_of_both_versions(version):
 def test_round_trip(spark, tmp_path):
     files = [(arc(1, PAGES[:3]), "a"), (arc(2, PAGES[3:]), "b"), (arc(1, []), "c"), (None, "d")]
     folder = str(tmp_path / "warc")
-    write_warcs(with_originals(read_arcs(spark.createDataFrame(files, "content binary, key string"), "X-Key")), folder)
+    write_warcs(with_originals(read_arcs(spark.createDataFrame(files, "content binary, key string"), "X-Key")), folder, most_bytes=10_000)
+    assert len(list((tmp_path / "warc").glob("*.gz"))) > 3
     got = {r.key: tuple(r)[1:] for r in read_warcs(spark, folder).collect()}
     first = {}
     for key, _, payload in sorted(PAGES):
