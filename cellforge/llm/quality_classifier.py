@@ -100,28 +100,66 @@ def moments(rows: DataFrame) -> tuple[np.ndarray, int]:
     return np.array([r.value for r in found]).reshape(size, size) / found[0].n, found[0].n
 
 
-def fit(good: np.ndarray, every: np.ndarray, prior: float, ridge: float = 1e-4, steps: int = 2000) -> np.ndarray:
+def fit(good: np.ndarray, every: np.ndarray, prior: float, ridge: float = 1e-4, steps: int = 50) -> np.ndarray:
     """Weights that minimise the non-negative risk, from the second moments of both groups.
 
     The first feature is the constant 1.  The score of a text is near 1 where
     good texts are likely and near -1 elsewhere.
+
+    The bounded risk is the greater of two convex functions: the risk on good
+    texts alone, and the unbounded risk.  Its minimum is that of a mean of the
+    two, whose share is found by halving: where the bound is active, the others'
+    estimated risk is zero.
     """
-    keep = ridge * np.eye(len(every))
+
+    def lowest(share: float) -> np.ndarray:
+        """The minimum of the mean in which the good texts' risk alone has this share."""
+        both = share * prior * good + (1 - share) * every + ridge * np.eye(len(every))
+        return np.linalg.solve(both, (2 - share) * prior * good[0] - (1 - share) * every[0])
 
     def others_risk(w: np.ndarray) -> float:
         """Risk on texts that are not good: never negative in truth, but its estimate may be."""
         up = w + np.eye(len(w))[0]
         return up @ every @ up / 4 - prior * (up @ good @ up) / 4
 
-    # Without the bound the risk has its minimum here.
-    w = np.linalg.solve(every + keep, 2 * prior * good[0] - every[0])
-    rate = 1 / np.linalg.eigvalsh(every + prior * good).max()
+    low, high = 0.0, 1.0
+    if others_risk(lowest(low)) >= 0:
+        return lowest(low)
     for _ in range(steps):
-        if others_risk(w) >= 0:
-            break
-        up = w + np.eye(len(w))[0]
-        w = w + rate * (every @ up - prior * (good @ up)) / 2 - rate * (keep @ w)
-    return w
+        middle = (low + high) / 2
+        low, high = (low, middle) if others_risk(lowest(middle)) >= 0 else (middle, high)
+    return lowest(high)
+
+
+def class_prior(good: np.ndarray, every: np.ndarray, slack: float = 0.01, doubt: float = 0.1) -> float:
+    """The share of good texts among all, from histograms of one score over both groups.
+
+    Above any score, the share of all texts is at least the prior times that of
+    the good ones.  The estimate is their ratio where few but good texts remain:
+    at the score whose ratio, with a margin for chance, is the smallest.
+    """
+    n_good, n_every = good.sum(), every.sum()
+    of_good, of_every = good[::-1].cumsum() / n_good, every[::-1].cumsum() / n_every
+    chance = sum(np.sqrt(np.log(4 / doubt) / (2 * n)) for n in (n_good, n_every))
+    some = of_good > 0
+    ratio = of_every[some] / of_good[some]
+    best = np.argmin(ratio + (1 + slack) * chance / of_good[some])
+    return float(np.clip(ratio[best], 0.01, 0.99))
+
+
+def weighted(weights: np.ndarray) -> Column:
+    """The product of ``features`` with the weights."""
+    products = F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w)
+    return F.aggregate(products, F.lit(0.0), lambda a, x: a + x)
+
+
+def histogram(rows: DataFrame, weights: np.ndarray, bins: int = 1000) -> np.ndarray:
+    """How many rows have a score in each of equal bins from -1 to 1."""
+    place = F.floor((F.least(F.greatest(weighted(weights), F.lit(-1.0)), F.lit(1.0)) + 1) / 2 * (bins - 1))
+    counts = np.zeros(bins)
+    for r in rows.groupBy(place.alias("place")).count().collect():
+        counts[r[0]] = r[1]
+    return counts
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
@@ -129,18 +167,19 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training: Column) -> Data
 
     ``labels`` has ``doc_id, quality``; only documents where ``training`` (an
     expression of ``doc_id``) holds are learned from.  Those labelled 1 are the
-    trusted texts, all of them together the unlabelled ones.  The prior is the
-    share of 1 among the labels.  Without labels of both kinds it is 0.5.
+    trusted texts, all of them together the unlabelled ones; other labels are
+    not used.  Repeated rows count as texts of their own.  Without trusted texts
+    every score is 0.5.
     """
     rows = stored(with_text_features(docs))
-    known = rows.join(labels.select("doc_id", "quality").where("quality is not null"), "doc_id").where(training)
-    known = stored(known)
-    share = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    good, n_good = moments(known.where("quality = 1"))
-    every, n_every = moments(rows.where(training))
-    prior = share if share and share < 1 else 0.5
-    weights = fit(good, every, prior) if n_good and n_every else np.zeros(len(NAMES))
-    value = F.aggregate(
-        F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w), F.lit(0.0), lambda a, x: a + x
-    )
+    trusted = stored(rows.join(labels.where("quality = 1").select("doc_id"), "doc_id").where(training))
+    unlabelled = rows.where(training)
+    good, n_good = moments(trusted)
+    every, _ = moments(unlabelled)
+    weights = np.zeros(len(NAMES))
+    if n_good:
+        # A first fit that tells trusted texts from all others orders texts for the prior.
+        first = fit(good, (good + every) / 2, 0.5)
+        weights = fit(good, every, class_prior(histogram(trusted, first), histogram(unlabelled, first)))
+    value = weighted(weights)
     return rows.select("doc_id", F.least(F.greatest((value + 1) / 2, F.lit(0.0)), F.lit(1.0)).alias("score"))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from cellforge.llm.quality_classifier import fit, quality_scores
+from cellforge.llm.quality_classifier import class_prior, fit, quality_scores
 
 
 def test_held_out_texts_are_told_apart(spark):
@@ -35,6 +35,36 @@ def test_risk_bound_stops_overfitting():
     assert up @ every @ up - 0.8 * (up @ good @ up) >= -1e-3
 
 
+def test_fit_reaches_the_lowest_bounded_risk():
+    def risk(w, good, every, prior):
+        up, down = w + np.eye(len(w))[0], w - np.eye(len(w))[0]
+        others = up @ every @ up - prior * (up @ good @ up)
+        return (prior * (down @ good @ down) + max(others, 0)) / 4
+
+    rng = np.random.default_rng(3)
+    cases = [(np.array([[1, 0.9], [0.9, 0.9]]), np.array([[1, 0.3], [0.3, 0.3]]), 0.8)]
+    for prior in (0.3, 0.6, 0.9):
+        x, y = (np.column_stack([np.ones(40), rng.random((40, 2)) * scale]) for scale in (1, 0.6))
+        cases.append((x.T @ x / 40, y.T @ y / 40, prior))
+    for case in cases:
+        w = fit(*case, ridge=1e-9)
+        lowest = risk(w, *case)
+        # No step of any size or direction leads lower: the risk is convex.
+        for size in (1e-3, 0.1, 1, 5):
+            for step in rng.normal(size=(500, len(w))) * size:
+                assert risk(w + step, *case) >= lowest - 1e-6
+
+
+def test_prior_is_found_without_bad_labels():
+    rng = np.random.default_rng(5)
+    good, bad = rng.beta(6, 2, 50_000), rng.beta(2, 6, 50_000)
+    bins = np.linspace(0, 1, 1001)
+    for share in (0.2, 0.5, 0.85):
+        mixed = np.concatenate([good[: int(40_000 * share)], bad[: int(40_000 * (1 - share))]])
+        found = class_prior(np.histogram(good[40_000:], bins)[0], np.histogram(mixed, bins)[0])
+        assert abs(found - share) < 0.06
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(6, 1), (8, None), (99, 0)], "doc_id long, quality int")
     assert quality_scores(odd_docs, labels, F.lit(True)).where("score between 0 and 1").count() == 8
