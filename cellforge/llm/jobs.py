@@ -98,16 +98,18 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 
 
 def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by its address; pages that a rule decides label the others."""
+    """Allow or block every page by its address: by a rule, else by what pages of its template hold."""
     url = F.col("url")
     pages = table(spark, tables_dir, "pages").select(
-        "page_id", url_templates.host_of(url).alias("host"), url_templates.path_of(url).alias("path")
+        "page_id",
+        url_templates.host_of(url).alias("host"),
+        url_templates.path_of(url).alias("path"),
+        url_templates.looks_bad(F.col("html")).alias("bad"),
     )
     pages = pages.withColumn("rule", url_templates.longest_rule(F.col("host"), F.col("path"), URL_RULES))
     ruled = F.element_at(F.create_map(*(F.lit(x) for pair in URL_RULES.items() for x in pair)), F.col("rule"))
     pages = stored(pages.withColumn("_ruled", ruled))
-    bad = F.when(F.col("_ruled").isNotNull(), (F.col("_ruled") == "block").cast("int"))
-    learned = stored(url_templates.url_verdicts(pages.select("host", "path", bad.alias("bad"))))
+    learned = stored(url_templates.url_verdicts(pages.select("host", "path", "bad")))
     return pages.join(learned, ["host", "path"]).select(
         "page_id",
         "host",
