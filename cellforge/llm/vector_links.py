@@ -153,14 +153,15 @@ def unit(vector: Column) -> Column:
 
 
 def vector_links(
-    vectors: DataFrame, least: float = 0.95, sample: int = 20_000, block: int = 1024
+    vectors: DataFrame, least: float = 0.95, sample: int = 20_000, sample_bytes: int = 64_000_000, block: int = 2048
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vectors`` (``vec_id, embedding``).
 
     Every pair with a cosine of at least ``least`` is a link, whatever the data.
     Vectors that can't be compared have no links.  Equal vectors are compared
-    once; vectors of different lengths never.  ``sample`` bounds the rows that
-    reach the driver, to plan the tree.
+    once; vectors of different lengths never.  Different vectors must have different
+    ids; a repeated row counts as one more copy of its vector.  ``sample`` and
+    ``sample_bytes`` bound what reaches the driver, to plan the tree.
     """
     rows = stored(
         vectors.select("vec_id", unit(F.col("embedding")).alias("unit"))
@@ -174,8 +175,10 @@ def vector_links(
     )
     sizes = {r.n: r["count"] for r in one.groupBy(F.size("unit").alias("n")).count().collect()}
     width = max(sizes, key=lambda n: sizes[n], default=1)
-    picked = one.where(F.size("unit") == width).orderBy("same1", "same2").limit(sample).select("unit").collect()
-    root, leaves = grow(np.array([r.unit for r in picked])) if picked else (Node(np.zeros(width), leaf=0), 1)
+    most = max(1, min(sample, sample_bytes // (8 * max(width, 1))))
+    picked = one.where(F.size("unit") == width).orderBy("same1", "same2").limit(most).select("unit").toArrow()
+    units = picked.column(0).combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    root, leaves = grow(units) if len(units) else (Node(np.zeros(width), leaf=0), 1)
 
     @F.arrow_udf("struct<leaf:bigint,gap:double>")
     def place(units: pa.Array) -> pa.Array:
@@ -200,10 +203,15 @@ def vector_links(
         .groupBy("leaf", F.pmod(F.xxhash64("id"), "parts").alias("part"))
         .agg(F.collect_list(F.struct("id", "copies", "unit")).alias("rows"))
     )
+    # The pairs of blocks are listed by number; only then do the vectors travel, each block to its own pairs.
+    pairs = spark.createDataFrame(near, "a bigint, b bigint").repartition("a", "b")
+    for leaf, part in (("a", "p"), ("b", "q")):
+        own = broadcast_bounded(parts.withColumnRenamed("leaf", leaf))
+        pairs = pairs.join(own, leaf).withColumn(part, F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    pairs = pairs.where("a <> b or p <= q")
     left = blocks.select(F.col("leaf").alias("a"), F.col("part").alias("p"), F.col("rows").alias("l"))
     right = blocks.select(F.col("leaf").alias("b"), F.col("part").alias("q"), F.col("rows").alias("r"))
-    pairs = spark.createDataFrame(near, "a bigint, b bigint")
-    met = pairs.join(left, "a").join(right, "b").where("a <> b or p <= q")
+    met = pairs.join(left, ["a", "p"]).join(right, ["b", "q"])
     found = stored(compared(met.repartition(F.col("a"), F.col("b"), F.col("p"), F.col("q")), least))
 
     roots = connected(found.select(F.col("id").alias("a"), F.col("root").alias("b")).distinct())
