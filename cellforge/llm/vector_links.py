@@ -10,12 +10,13 @@ little to prune: the work is then that of comparing all blocks with each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellforge.functions.joins import broadcast_bounded
@@ -106,38 +107,81 @@ def near_leaves(root: Node, radii: dict[int, float], most: float) -> list[tuple[
     return found
 
 
-def compared(blocks: DataFrame, least: float) -> DataFrame:
-    """``id, n, root`` from rows of two blocks (``l`` and ``r``: id, copies and vectors as arrays).
+def compared(cells: DataFrame, least: float) -> DataFrame:
+    """``id, n, root`` from the blocks of each cell (``low, high, block, others, rows``).
 
-    ``n`` counts the vectors of the other block that a vector links with, copies
-    included; ``root`` is the smallest id its links lead to within the two.
+    ``rows`` holds a block's ids, copies and vectors, ``others`` the blocks of the
+    same cell that it is compared with.  ``n`` counts the vectors of one other block
+    that a vector links with, copies included; ``root`` is the smallest id its
+    links lead to within the two.
     """
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                x, y = (batch.column(c)[row].values for c in (0, 1))
-                ids, copies, rows = zip(*((s.field("id").to_numpy(), s.field("copies").to_numpy(), matrix(s)) for s in (x, y)))
-                same = ids[0][0] == ids[1][0]
-                i, j = np.nonzero(rows[0] @ rows[1].T >= least)
-                if same:
-                    i, j = i[i != j], j[i != j]
-                n = [np.bincount(i, copies[1][j], len(ids[0])), np.bincount(j, copies[0][i], len(ids[1]))]
-                root = [ids[0].copy(), ids[0 if same else 1].copy()]
-                while True:
-                    low = np.minimum(root[0][i], root[1][j])
-                    if (low == root[0][i]).all() and (low == root[1][j]).all():
-                        break
-                    np.minimum.at(root[0], i, low)
-                    np.minimum.at(root[1], j, low)
-                for k in (0,) if same else (0, 1):
-                    some = n[k] > 0
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[k][some]), pa.array(n[k][some].astype(np.int64)), pa.array(root[k][some])],
-                        ["id", "n", "root"],
-                    )
-
-    return blocks.select("l", "r").mapInArrow(compare, "id bigint, n bigint, root bigint")
+    def compare(cell: pa.Table) -> pa.Table:
+        blocks, pairs = {}, []
+        for batch in cell.select(["block", "others", "rows"]).to_batches():
+            for block, others, rows in zip(*batch.columns):
+                own = rows.values
+                blocks[block.as_py()] = own.field("id").to_numpy(), own.field("copies").to_numpy(), matrix(own)
+                pairs += [(block.as_py(), other) for other in others.as_py()]
+        found = [pa.table({"id": pa.array([], "int64"), "n": pa.array([], "int64"), "root": pa.array([], "int64")})]
+        for x, y in pairs:
+            found += linked(blocks[x], blocks[y], x == y, least)
+        return pa.concat_tables(found)
+
+    return cells.groupBy("low", "high").applyInArrow(compare, "id bigint, n bigint, root bigint")
+
+
+def linked(x: tuple[np.ndarray, ...], y: tuple[np.ndarray, ...], same: bool, least: float) -> Iterator[pa.Table]:
+    """The linked vectors of two blocks (ids, copies, vectors), or of one compared with itself."""
+    ids, copies, rows = zip(x, y)
+    i, j = np.nonzero(rows[0] @ rows[1].T >= least)
+    if same:
+        i, j = i[i != j], j[i != j]
+    n = [np.bincount(i, copies[1][j], len(ids[0])), np.bincount(j, copies[0][i], len(ids[1]))]
+    root = [ids[0].copy()]
+    root.append(root[0] if same else ids[1].copy())
+    while True:
+        low = np.minimum(root[0][i], root[1][j])
+        if (low == root[0][i]).all() and (low == root[1][j]).all():
+            break
+        np.minimum.at(root[0], i, low)
+        np.minimum.at(root[1], j, low)
+    for k in (0,) if same else (0, 1):
+        some = n[k] > 0
+        yield pa.table({"id": ids[k][some], "n": n[k][some].astype(np.int64), "root": root[k][some]})
+
+
+def block_cells(spark: SparkSession, sizes: list[tuple[int, int]], near: list[tuple[int, int]], block: int, group: int) -> tuple[DataFrame, DataFrame]:
+    """How leaves are cut into blocks, and which blocks meet in which cell of a grid.
+
+    ``sizes`` has each leaf's number of vectors, ``near`` the pairs of leaves to
+    compare.  Blocks of neighbouring leaves form groups of about ``group`` vectors.
+    Two groups meet in one cell, so a block is copied once for each group that it
+    meets, not for each block.
+    Returns ``leaf, first, parts`` and ``low, high, block, others``.
+    """
+    rows, first, start = [], 0, 0
+    for leaf, n in sorted(sizes):
+        parts = -(-n // block)
+        rows.append((leaf, first, parts, start, n))
+        first, start = first + parts, start + n
+    leaves = spark.createDataFrame(rows, "leaf bigint, first bigint, parts bigint, start bigint, n bigint")
+    pairs = spark.createDataFrame(near, "a bigint, b bigint").repartition("a", "b")
+    for leaf, number, place in (("a", "p", "low"), ("b", "q", "high")):
+        part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        own = broadcast_bounded(leaves.withColumnRenamed("leaf", leaf))
+        pairs = pairs.join(own, leaf).withColumn("part", part).select(
+            *(c for c in pairs.columns if c != leaf),
+            (F.col("first") + F.col("part")).alias(number),
+            F.floor((F.col("start") + F.col("part") * F.col("n") / F.col("parts")) / group).alias(place),
+        )
+    # Leaves come in order, so the first block of a pair never lies in the later group.
+    pairs = pairs.where("p <= q")
+    met = pairs.select("low", "high", F.col("p").alias("block"), F.col("q").alias("other")).union(
+        pairs.select("low", "high", "q", F.lit(None).cast("bigint"))
+    )
+    cells = met.distinct().groupBy("low", "high", "block").agg(F.collect_list("other").alias("others"))
+    return leaves.select("leaf", "first", "parts"), cells
 
 
 def matrix(block: pa.StructArray) -> np.ndarray:
@@ -153,7 +197,12 @@ def unit(vector: Column) -> Column:
 
 
 def vector_links(
-    vectors: DataFrame, least: float = 0.95, sample: int = 20_000, sample_bytes: int = 64_000_000, block: int = 2048
+    vectors: DataFrame,
+    least: float = 0.95,
+    sample: int = 20_000,
+    sample_bytes: int = 64_000_000,
+    block: int = 2048,
+    group_bytes: int = 64_000_000,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vectors`` (``vec_id, embedding``).
 
@@ -161,7 +210,8 @@ def vector_links(
     Vectors that can't be compared have no links.  Equal vectors are compared
     once; vectors of different lengths never.  Different vectors must have different
     ids; a repeated row counts as one more copy of its vector.  ``sample`` and
-    ``sample_bytes`` bound what reaches the driver, to plan the tree.
+    ``sample_bytes`` bound what reaches the driver, to plan the tree; ``group_bytes``
+    bounds the vectors of each of the two groups that a task compares.
     """
     rows = stored(
         vectors.select("vec_id", unit(F.col("embedding")).alias("unit"))
@@ -196,23 +246,18 @@ def vector_links(
     near = near_leaves(root, {b.leaf: b.radius for b in balls}, apart)
     near += [(b.leaf, b.leaf) for b in balls if b.leaf >= leaves]
 
+    # Two groups have to fit into one task, and there should be several cells for every core.
     spark = vectors.sparkSession
-    parts = spark.createDataFrame([(b.leaf, -(-b.n // block)) for b in balls], "leaf bigint, parts bigint")
+    total, widest = sum(b.n for b in balls), max(sizes, default=1)
+    groups = math.ceil(math.sqrt(6 * spark.sparkContext.defaultParallelism))
+    group = max(block, min(group_bytes // (8 * max(widest, 1)), -(-total // groups)))
+    leaf_blocks, cells = block_cells(spark, [(b.leaf, b.n) for b in balls], near, block, group)
     blocks = stored(
-        placed.join(broadcast_bounded(parts), "leaf")
-        .groupBy("leaf", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+        placed.join(broadcast_bounded(leaf_blocks), "leaf")
+        .groupBy((F.col("first") + F.pmod(F.xxhash64("id"), "parts")).alias("block"))
         .agg(F.collect_list(F.struct("id", "copies", "unit")).alias("rows"))
     )
-    # The pairs of blocks are listed by number; only then do the vectors travel, each block to its own pairs.
-    pairs = spark.createDataFrame(near, "a bigint, b bigint").repartition("a", "b")
-    for leaf, part in (("a", "p"), ("b", "q")):
-        own = broadcast_bounded(parts.withColumnRenamed("leaf", leaf))
-        pairs = pairs.join(own, leaf).withColumn(part, F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    pairs = pairs.where("a <> b or p <= q")
-    left = blocks.select(F.col("leaf").alias("a"), F.col("part").alias("p"), F.col("rows").alias("l"))
-    right = blocks.select(F.col("leaf").alias("b"), F.col("part").alias("q"), F.col("rows").alias("r"))
-    met = pairs.join(left, ["a", "p"]).join(right, ["b", "q"])
-    found = stored(compared(met.repartition(F.col("a"), F.col("b"), F.col("p"), F.col("q")), least))
+    found = stored(compared(cells.join(blocks, "block"), least))
 
     roots = connected(found.select(F.col("id").alias("a"), F.col("root").alias("b")).distinct())
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))

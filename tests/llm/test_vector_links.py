@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from cellforge.llm.vector_links import grow, near_leaves, vector_links
+from cellforge.llm.vector_links import block_cells, grow, near_leaves, vector_links
 
 
 def expected(rows: dict[int, list | None], least: float) -> dict[int, tuple[int, int]]:
@@ -43,3 +45,14 @@ def test_tree_prunes_distant_leaves():
     root, leaves = grow(rows / np.linalg.norm(rows, axis=1, keepdims=True))
     assert leaves >= 16
     assert len(near_leaves(root, dict.fromkeys(range(leaves), 0.1), 0.3)) < leaves * leaves / 8
+
+
+def test_blocks_are_copied_to_groups_not_to_every_block(spark):
+    sizes, near = [(0, 4000), (1, 30), (2, 50)], [(0, 0), (0, 1), (1, 1), (2, 2)]
+    leaves, cells = block_cells(spark, sizes, near, block=100, group=1000)
+    assert {tuple(r) for r in leaves.collect()} == {(0, 0, 40), (1, 40, 1), (2, 41, 1)}
+    rows = cells.collect()
+    pairs = sorted((r.block, other) for r in rows for other in r.others)
+    assert pairs == sorted([(p, q) for p in range(41) for q in range(p, 41)] + [(41, 41)])
+    assert {(r.low, r.high, other) for r in rows for other in r.others} <= {(r.low, r.high, r.block) for r in rows}
+    assert max(Counter(r.block for r in rows).values()) <= 5
