@@ -87,3 +87,11 @@ def test_pearson_residual_example(spark):
     got = [r.z for r in df.select(pearson_z(F.col("x"), F.lit(2.0), theta=2.0).alias("z")).collect()]
     assert got == pytest.approx([-1.0, 2.0])
     assert pd.notna(got[0])
+
+
+@pytest.mark.parametrize("job", [jobs.pearson_residuals])
+def test_dense_residuals_are_not_shuffled(spark, data_root, capsys, job):
+    job(spark, str(data_root / "sf0.001")).explain()
+    after_residuals = capsys.readouterr().out.split("FlatMapCoGroupsInPandas")[0]
+    assert "Generate" in after_residuals
+    assert not any(step in after_residuals for step in ("Exchange", "Join", "Window"))
