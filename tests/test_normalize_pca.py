@@ -89,7 +89,7 @@ def test_pearson_residual_example(spark):
     assert pd.notna(got[0])
 
 
-@pytest.mark.parametrize("job", [jobs.pearson_residuals])
+@pytest.mark.parametrize("job", [jobs.pearson_residuals, jobs.regress_out])
 def test_dense_residuals_are_not_shuffled(spark, data_root, capsys, job):
     job(spark, str(data_root / "sf0.001")).explain()
     after_residuals = capsys.readouterr().out.split("FlatMapCoGroupsInPandas")[0]
