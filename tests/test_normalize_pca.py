@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from cellforge.functions.joins import materialize
 from cellforge.plans import jobs
 
 
@@ -95,3 +98,15 @@ def test_dense_residuals_are_not_shuffled(spark, data_root, capsys, job):
     after_residuals = capsys.readouterr().out.split("FlatMapCoGroupsInPandas")[0]
     assert "Generate" in after_residuals
     assert not any(step in after_residuals for step in ("Exchange", "Join", "Window"))
+
+
+def _bytes(folder):
+    return sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("*") if f.is_file())
+
+
+def test_long_counts_are_stored_without_repeating_their_names(spark):
+    folder = spark.sparkContext.getCheckpointDir()
+    rows = spark.range(200_000).selectExpr("'a sample with a name' AS sample", "concat('cell', id div 1000) AS barcode", "int(id % 1000) AS feature_idx")
+    before = _bytes(folder)
+    assert materialize(rows).count() == 200_000
+    assert _bytes(folder) - before < 200_000 * 10
