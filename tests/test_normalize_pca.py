@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cellforge.functions.joins import materialize
+from cellforge.operators import embed, expression
 from cellforge.plans import jobs
 
 
@@ -110,3 +111,22 @@ def test_long_counts_are_stored_without_repeating_their_names(spark):
     before = _bytes(folder)
     assert materialize(rows).count() == 200_000
     assert _bytes(folder) - before < 200_000 * 10
+
+
+def test_components_need_no_stored_dense_vectors(spark):
+    folder, n_cells, n_genes = spark.sparkContext.getCheckpointDir(), 300, 1500
+    rng = np.random.default_rng(1)
+    cells = [("s", "filtered", f"c{i:03}", sorted(map(int, rng.choice(n_genes, 40, replace=False))), [1.0 + i % 3] * 40) for i in range(n_cells)]
+    droplets = spark.createDataFrame(cells, "sample string, matrix string, barcode string, indices array<int>, data array<double>")
+    genes = [("s", "filtered", i, f"g{i}", f"g{i}", "Gene Expression") for i in range(n_genes)]
+    features = spark.createDataFrame(genes, "sample string, matrix string, feature_idx int, feature_id string, feature string, modality string")
+    data = expression.expression(droplets, features)
+    before = _bytes(folder)
+    vectors = expression.residual_vectors(data)
+    whole = embed.principal_components(vectors, 5)
+    scores = materialize(embed.score_rows(vectors, whole))
+    assert scores.count() == n_cells
+    assert _bytes(folder) - before < n_cells * n_genes * 4
+    parts = embed.principal_components(vectors, 5, cells_per_chunk=100, small_unit=10)
+    for a, b in zip(whole.orderBy("k").collect(), parts.orderBy("k").collect(), strict=True):
+        assert np.isclose(a.eigenvalue, b.eigenvalue) and np.allclose(a.loading, b.loading, atol=1e-6)
