@@ -2,8 +2,8 @@
 
 Most values of the gene x cell table are zero.  Only stored values are ranked;
 the zeros of a gene are one big tie whose size follows from the number of cells.
-Equal values are counted first, so the ranking runs over a gene's distinct
-values, not its cells.
+The stored values are shuffled once, by gene, and ranked and summed where they
+arrive.
 """
 
 from __future__ import annotations
@@ -46,28 +46,27 @@ def cluster_markers(droplets: DataFrame, features: DataFrame, labels: DataFrame)
     counts = gene_counts(droplets, features).where("value > 0").withColumn("share", F.col("value") / total)
     # Rounding makes shares tie whatever way they were computed.
     share = F.round(F.col("share") * SCALE, 9).alias("x")
-    values = materialize(
-        counts.join(labels, ["sample", "barcode"]).groupBy(*gene, "cluster", share).agg(F.count("*").alias("k"))
-    )
-    ties = values.groupBy(*gene, "x").agg(F.sum("k").alias("tied"))
-    below = Window.partitionBy(*gene).orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
-    ties = ties.withColumn("below", F.coalesce(F.sum("tied").over(below), F.lit(0)))
-    genes = ties.groupBy(*gene).agg(
-        F.sum("tied").alias("expressing"),
-        F.sum(F.pow("tied", 3) - F.col("tied")).alias("tie_term"),
-        F.sum(F.col("tied") * F.col("x")).alias("sum_all"),
-    )
+    values = counts.join(labels, ["sample", "barcode"]).select(*gene, "cluster", share).repartition(*gene)
+    ascending = Window.partitionBy(*gene).orderBy("x")  # up to and with all equal values
+    ranked = values.withColumn("tied", F.count("*").over(Window.partitionBy(*gene, "x"))).withColumn("upto", F.count("*").over(ascending))
     # The mean rank among stored values; the zeros below them are added per sample.
-    rank = F.col("below") + (F.col("tied") + 1) / 2
-    inside = values.join(ties, [*gene, "x"]).groupBy(*gene, "cluster").agg(
-        F.sum("k").alias("k_in"),
-        F.sum(F.col("k") * rank).alias("ranks"),
-        F.sum(F.col("k") * F.col("x")).alias("sum_in"),
+    rank = F.col("upto") - (F.col("tied") - 1) / 2
+    inside = ranked.groupBy(*gene, "cluster").agg(
+        F.count("*").alias("k_in"),
+        F.sum(rank).alias("ranks"),
+        F.sum("x").alias("sum_in"),
+        F.sum(F.pow("tied", 2) - 1).alias("tie_part"),
+    )
+    inside = materialize(inside)
+    genes = inside.groupBy(*gene).agg(
+        F.sum("k_in").alias("expressing"),
+        F.sum("tie_part").alias("tie_term"),
+        F.sum("sum_in").alias("sum_all"),
     )
     names = matrix_feature_list(features, FILTERED).select(*gene, "feature")
     rows = (
         genes.join(broadcast_bounded(cells), "sample")
-        .join(inside, [*gene, "cluster"], "left")
+        .join(inside.drop("tie_part"), [*gene, "cluster"], "left")
         .fillna(0, ["k_in", "ranks", "sum_in"])
         .join(broadcast_bounded(names), gene)
     )
