@@ -27,6 +27,7 @@ from cellforge.llm.frames import bucket_count, stored
 from cellforge.llm.word_hashes import LOWER, U, mixed, slices, span_hashes, word_spans
 
 LONGEST = 4
+LENGTH_AT = 62  # the bits of a phrase's key from here on hold its number of words, less one
 NO_LANGUAGE = "und"
 _BYTES = np.arange(256)
 ENDS_PIECE = np.isin(_BYTES, list(b".,;:!?\n\x0b\x0c\r"))
@@ -119,19 +120,46 @@ def read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
                 yield Phrases(data, starts, langs[first:last], None if sampled is None else sampled[first:last])
 
 
+def keyed(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes whose two highest bits, which no bitmap reads, tell the number of words."""
+    return hashes & U((1 << LENGTH_AT) - 1) | U(n - 1 << LENGTH_AT)
+
+
+def summed_hashes(
+    batches: Iterator[pa.RecordBatch], choose: Callable[[Phrases, int], np.ndarray], most: int = 3_000_000
+) -> Iterator[pa.RecordBatch]:
+    """``hash, n`` of the chosen phrases, once for each run of texts with about ``most`` of them."""
+    lengths = range(1, LONGEST + 1)
+    waiting: list[list[np.ndarray]] = [[] for _ in lengths]
+
+    def summed() -> Iterator[pa.RecordBatch]:
+        for some in waiting:
+            if some:
+                found, counts = np.unique(np.concatenate(some), return_counts=True)
+                some.clear()
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "n"])
+
+    size = 0
+    for phrases in read_phrases(batches):
+        for n, some in zip(lengths, waiting):
+            some.append(keyed(phrases.hashes[n - 1][choose(phrases, n)], n))
+            size += len(some[-1])
+        if size >= most:
+            yield from summed()
+            size = 0
+    yield from summed()
+
+
 def hash_counts(texts: DataFrame, choose: Callable[[Phrases, int], np.ndarray]) -> DataFrame:
     """``hash, length, n`` of the phrases at the places that ``choose`` gives for each length."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for phrases in read_phrases(batches):
-            for n in range(1, LONGEST + 1):
-                found, counts = np.unique(phrases.hashes[n - 1][choose(phrases, n)], return_counts=True)
-                columns = [found.view(np.int64), np.full(len(found), n, np.int8), counts]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["hash", "length", "n"])
+        return summed_hashes(batches, choose)
 
     # Most phrases are rare, so they are dealt out as they come; a partial sum would shrink little.
-    parts = texts.select("lang", "text", "sampled").mapInArrow(count, "hash bigint, length tinyint, n bigint")
-    return parts.repartition("hash").groupBy("hash", "length").agg(F.sum("n").alias("n"))
+    parts = texts.select("lang", "text", "sampled").mapInArrow(count, "hash bigint, n bigint")
+    length = (F.shiftrightunsigned("hash", LENGTH_AT) + 1).cast("tinyint").alias("length")
+    return parts.repartition("hash").groupBy("hash").agg(F.sum("n").alias("n")).select("hash", length, "n")
 
 
 def frequent_hashes(texts: DataFrame, least: int, share: float) -> DataFrame:

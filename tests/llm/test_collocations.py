@@ -4,9 +4,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cellforge.llm.collocations import collocations, frequent_hashes, phrase_counts
+from cellforge.llm.collocations import collocations, frequent_hashes, phrase_counts, summed_hashes
 
 
 def counted(rows) -> dict[str, Counter]:
@@ -67,3 +68,10 @@ def test_every_frequent_phrase_is_found_from_a_poor_sample(spark, rows):
 def test_tables_without_phrases(no_docs, odd_docs):
     assert collocations(no_docs).count() == 0
     assert {r.lang for r in collocations(odd_docs).collect()} <= {"en", "de", "xx"}
+
+
+def test_phrases_of_several_batches_leave_a_task_once():
+    batch = pa.record_batch({"lang": ["en", "en"], "text": ["red fox runs", "red fox"]})
+    rows = pa.Table.from_batches(summed_hashes(iter([batch, batch, batch]), lambda phrases, n: phrases.whole(n)))
+    lengths = (rows["hash"].to_numpy().view(np.uint64) >> np.uint64(62)) + np.uint64(1)
+    assert sorted(zip(lengths.tolist(), rows["n"].to_pylist())) == [(1, 3), (1, 6), (1, 6), (2, 3), (2, 6), (3, 3)]
