@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,29 @@ def test_snn_weights_and_pruning(spark):
     assert three[0].weight == pytest.approx(0.081081, abs=1e-6)
 
 
+def test_snn_pairs_are_counted_as_numbers_where_they_are_spread_out(spark, capsys):
+    rng = np.random.default_rng(3)
+    names = [f"c{i:02}" for i in range(60)]
+    # Lists of 20 cells each, with c00 in nearly all of them; two units with the same barcodes.
+    lists = {(u, c): {c, "c00", *rng.choice(names[:: 1 + (u == "v")], 18, replace=False)} for u in "uv" for c in names}
+    rows = [(u, c, n, i + 1, 0.0) for (u, c), near in lists.items() for i, n in enumerate(sorted(near))]
+    table = spark.createDataFrame(rows, "sample string, barcode string, neighbor string, rank int, distance double")
+    got = graph.snn_graph(table)
+    expected = {}
+    for (u, a), near in lists.items():
+        for b in names:
+            s = len(near & lists[u, b])
+            if a != b and s / (40 - s) >= 1 / 15:
+                expected[u, a, b] = s / (40 - s)
+    found = got.collect()
+    assert len(found) == len(expected)
+    assert {(r["sample"], r.src, r.dst): r.weight for r in found} == pytest.approx(expected)
+    got.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[-1]
+    counting = plan[plan.index("count(1)") : plan.index("explode(others")]
+    assert "Exchange" not in counting
+
+
 def _two_triangles(spark):
     und = [("a", "b"), ("b", "c"), ("a", "c"), ("d", "e"), ("e", "f"), ("d", "f"), ("c", "d")]
     rows = [("u", s, d, 1.0) for s, d in und] + [("u", d, s, 1.0) for s, d in und]
