@@ -130,3 +130,30 @@ def test_components_need_no_stored_dense_vectors(spark):
     parts = embed.principal_components(vectors, 5, cells_per_chunk=100, small_unit=10)
     for a, b in zip(whole.orderBy("k").collect(), parts.orderBy("k").collect(), strict=True):
         assert np.isclose(a.eigenvalue, b.eigenvalue) and np.allclose(a.loading, b.loading, atol=1e-6)
+
+
+def test_components_of_one_chunk_are_found_in_one_task(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    cells = [("s", f"c{i:02}", [int(x) for x in sorted(rng.choice(30, 8, replace=False))], [1.0] * 8, 60, 0) for i in range(60)]
+    table = spark.createDataFrame(cells, "sample string, barcode string, indices array<int>, data array<double>, n_cells bigint, chunk int")
+    models = spark.createDataFrame([("s", list(range(30)))], "sample string, idx array<int>")
+
+    def make(rows, model):
+        x = np.zeros((len(rows), 30))
+        for i, at in enumerate(rows["indices"]):
+            x[i, at] = 1
+        return x - 8 / 30
+
+    shared = []
+
+    def per_chunk(cells, models, run, schema):
+        if "row array" in schema:  # parts of a gene by gene matrix, to be added up by others
+            shared.append(cells.count())
+        return expression.per_chunk(cells, models, run, schema)
+
+    monkeypatch.setattr(embed, "per_chunk", per_chunk)
+    vectors = expression.Vectors(table, models, make)
+    one_task = embed.principal_components(vectors, 4, cells_per_chunk=60, small_unit=10)
+    assert shared == [0]
+    for a, b in zip(one_task.orderBy("k").collect(), embed.principal_components(vectors, 4).orderBy("k").collect(), strict=True):
+        assert np.isclose(a.eigenvalue, b.eigenvalue) and np.allclose(a.loading, b.loading, atol=1e-6)
