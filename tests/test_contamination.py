@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from cellforge.operators import contamination, hashtags
+from cellforge.plans import jobs
+from cellforge.sources.tables import TABLE_SCHEMAS
 
 COUNTS = "sample string, barcode string, feature string, value double"
 LABELS = "sample string, barcode string, cluster int"
@@ -68,3 +70,17 @@ def test_fitted_cutoffs_part_tagged_cells_from_background(spark):
     calls = hashtags.demultiplex(clr, cutoffs).collect()
     right = sum(r["class"] == "Singlet" and r.first_tag == truth[r.barcode] for r in calls)
     assert right >= 0.95 * len(truth)
+
+
+def test_counts_for_markers_are_spread_out_when_read(spark, tmp_path, monkeypatch, capsys):
+    rows = [("s", "filtered", f"c{i}", [0, 1], [1.0, 2.0]) for i in range(4)]
+    droplets = spark.createDataFrame(rows, TABLE_SCHEMAS["droplet_matrix"])
+    genes = [("s", "filtered", i, f"id{i}", f"g{i}", "Gene Expression") for i in range(2)]
+    droplets.write.parquet(f"{tmp_path}/droplet_matrix.parquet")
+    spark.createDataFrame(genes, TABLE_SCHEMAS["matrix_features"]).write.parquet(f"{tmp_path}/matrix_features.parquet")
+    labels = spark.createDataFrame([("s", "c0", 0)], LABELS)
+    monkeypatch.setattr(jobs, "find_clusters", lambda *_: labels)
+    counts, _ = jobs._early_clusters(spark, str(tmp_path))
+    counts.explain()
+    assert "Generate" in capsys.readouterr().out  # a stored table would only be scanned
+    assert counts.count() == 8
